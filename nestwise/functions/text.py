@@ -27,7 +27,7 @@ def full_name(first="first_name", last="last_name") -> Column:
 
 def contains_ci(haystack: Column, term: str) -> Column:
     """Case-insensitive literal substring test (no wildcards)."""
-    return F.lower(haystack).contains(F.lit(term.lower()))
+    return F.lower(haystack).contains(F.lower(F.lit(term)))
 
 
 def fold_case(x) -> Column:

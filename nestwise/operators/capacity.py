@@ -213,24 +213,6 @@ def repeat_of(requests: DataFrame) -> DataFrame:
                     .alias("repeat_of"))
 
 
-def _allocate(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Accept requests of one room in arrival order while places remain."""
-    pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-    slack = (pdf["max_capacity"].to_numpy() - pdf["effective"].to_numpy()).astype(np.int64)
-    taken = np.zeros(len(pdf), dtype=np.int64)
-    accepted = np.zeros(len(pdf), dtype=bool)
-    count = 0
-    for i, s in enumerate(slack):
-        taken[i] = count
-        if count <= s:
-            accepted[i] = True
-            count += 1
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(),
-                         "room_id": pdf["room_id"].to_numpy(),
-                         "position": np.arange(1, len(pdf) + 1, dtype=np.int32),
-                         "accepted": accepted, "places_taken_before": taken})
-
-
 def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFrame,
                         as_of: _dt.date) -> DataFrame:
     """Requests of each room compete in arrival order: one is accepted when
@@ -244,4 +226,22 @@ def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFra
         "request_id", "room_id", "requested_at", "effective", "max_capacity")
     schema = ("request_id long, room_id long, position int, accepted boolean, "
               "places_taken_before long")
-    return cap.groupBy("room_id").applyInPandas(_allocate, schema)
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def allocate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
+        slack = (pdf["max_capacity"].to_numpy() - pdf["effective"].to_numpy()).astype(np.int64)
+        taken = np.zeros(len(pdf), dtype=np.int64)
+        accepted = np.zeros(len(pdf), dtype=bool)
+        count = 0
+        for i, s in enumerate(slack):
+            taken[i] = count
+            if count <= s:
+                accepted[i] = True
+                count += 1
+        return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(),
+                             "room_id": pdf["room_id"].to_numpy(),
+                             "position": np.arange(1, len(pdf) + 1, dtype=np.int32),
+                             "accepted": accepted, "places_taken_before": taken})
+
+    return cap.groupBy("room_id").applyInPandas(allocate, schema)
