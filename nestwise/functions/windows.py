@@ -59,23 +59,36 @@ def first_after(items: DataFrame, probes: DataFrame, keys: Sequence[str], item_d
         *keys, F.col("_d").alias(probe_date), out)
 
 
-def row_number_within(df: DataFrame, group: Sequence[str], order_col: str, out: str = "rn",
+def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value: Column,
+                      out: str, inclusive: bool = True,
                       bucket_width: int = 1 << 16) -> DataFrame:
-    """1-based row number of each row within its group, ordered by a unique
-    integer ``order_col``, without a window over a whole group.
+    """Running total of ``value`` within each group, in the order of a
+    unique integer ``order_col``, without a window over a whole group.
 
     Rows are cut into buckets of ``bucket_width`` consecutive order values.
-    A window numbers rows inside each (group, bucket); bucket sizes summed
-    over earlier buckets give the offset.  The offset window runs over one
-    row per bucket, so a hot group never lands whole in one task.
+    A window sums inside each (group, bucket); bucket totals of earlier
+    buckets give the offset.  The offset window runs over one row per
+    non-empty bucket, so a hot group never lands whole in one task.
     """
     group = list(group)
-    bucketed = df.withColumn("_b", F.floor(F.col(order_col) / bucket_width))
-    sizes = bucketed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = df.withColumn("_b", F.floor(F.col(order_col) / bucket_width)) \
+        .withColumn("_v", value.cast("long"))
+    sizes = bucketed.groupBy(*group, "_b").agg(F.sum("_v").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_off"))
-    local = Window.partitionBy(*group, "_b").orderBy(order_col)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(local))
+    local = Window.partitionBy(*group, "_b").orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum("_v").over(local)
+    if not inclusive:
+        running = running - F.col("_v")
+    numbered = bucketed.withColumn("_run", running)
     return numbered.join(offsets, [*group, "_b"]).withColumn(
-        out, (F.col("_off") + F.col("_rn")).cast("long")).drop("_b", "_rn", "_off")
+        out, (F.col("_off") + F.col("_run")).cast("long")).drop("_b", "_v", "_run", "_off")
+
+
+def row_number_within(df: DataFrame, group: Sequence[str], order_col: str, out: str = "rn",
+                      bucket_width: int = 1 << 16) -> DataFrame:
+    """1-based row number within each group, ordered by a unique integer
+    ``order_col`` (see ``prefix_sum_within``)."""
+    return prefix_sum_within(df, group, order_col, F.lit(1), out, True, bucket_width)

@@ -27,12 +27,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "nestwise") -> SparkSession:
+                  app_name: str = "nestwise", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -1,42 +1,66 @@
 """Reading and writing snapshots of the childcare tables.
 
-A snapshot is a folder holding one Parquet dataset per table.  Writes never
-touch an existing version: each write goes to a new version folder and a
-small pointer dataset is replaced only after every table has been written,
-so readers switch to the new version only when it is complete.
+A snapshot is either a plain folder holding one Parquet dataset per table
+(``<name>.parquet`` or ``<name>``), or a versioned root written by
+``write_snapshot``.  A versioned root keeps, under ``_manifests/``, one small
+manifest per version naming the folder that holds each table.  A new version
+writes only the tables that changed and points at the previous folders for
+the rest, so changing one table never copies the others.  A manifest counts
+only once Spark's job commit has written its ``_SUCCESS`` marker, so readers
+switch to a new version only when it is complete.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nestwise.sources.schema import DATE_PARTITIONED, SCHEMAS, SNAPSHOT_TABLES
+from nestwise.sources.schema import DATE_PARTITIONED, SCHEMAS
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
 class Snapshot(Mapping):
-    """Lazily read tables of one snapshot folder, by table name.
+    """Lazily read tables of one snapshot, by table name.
 
-    A table is found as ``<path>/<name>.parquet`` or ``<path>/<name>``.  Tables
-    can be replaced with ``with_tables`` to describe a changed snapshot
-    without writing it.
+    ``locations`` maps a table to its dataset folder; other tables are looked
+    up in ``path``.  ``with_tables`` describes a changed snapshot without
+    writing it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 tables: Mapping[str, DataFrame] | None = None):
+                 tables: Mapping[str, DataFrame] | None = None,
+                 locations: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
+        self.locations = dict(locations or {})
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
+    def location(self, name: str) -> str:
+        if name in self.locations:
+            return self.locations[name]
+        if self.path is None:
+            raise KeyError(name)
+        for candidate in (f"{self.path}/{name}.parquet", f"{self.path}/{name}"):
+            if _exists(self.spark, candidate):
+                return candidate
+        return f"{self.path}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.path is None:
-                raise KeyError(name)
-            self._tables[name] = read_table(self.spark, self.path, name)
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
         return self._tables[name]
 
     def __iter__(self):
@@ -46,73 +70,63 @@ class Snapshot(Mapping):
         return len(self._tables)
 
     def with_tables(self, **tables: DataFrame) -> "Snapshot":
-        merged = {**self._tables, **tables}
-        return Snapshot(self.spark, self.path, merged)
-
-
-def _table_path(spark: SparkSession, path: str, name: str) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for candidate in (f"{path}/{name}.parquet", f"{path}/{name}"):
-        p = jvm.org.apache.hadoop.fs.Path(candidate)
-        if p.getFileSystem(conf).exists(p):
-            return candidate
-    return f"{path}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Typed scan of one table; columns missing from old files read as NULL."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, path, name))
+        return Snapshot(self.spark, self.path, {**self._tables, **tables}, self.locations)
 
 
 def load_tables(spark: SparkSession, path: str) -> Snapshot:
-    """All tables of the snapshot at ``path`` (read lazily)."""
-    current = current_version(spark, path)
-    return Snapshot(spark, current or path)
+    """The snapshot at ``path``: its latest complete version if it is a
+    versioned root, else the plain folder (tables read lazily, typed)."""
+    manifest = current_manifest(spark, path)
+    if manifest is None:
+        return Snapshot(spark, path)
+    return Snapshot(spark, path, locations=manifest)
 
 
-def write_table(df: DataFrame, path: str, name: str) -> None:
-    """Write one table; date facts are partitioned by date and files keep
-    rows of a site together for row-group skipping."""
-    writer = df
+def write_table(df: DataFrame, location: str, name: str) -> None:
+    """Write one table.  Daily facts are partitioned by date; rows are
+    sorted by site within files so row groups of one site can be skipped."""
     if name in DATE_PARTITIONED and "date" in df.columns:
-        writer = df.repartition("date").sortWithinPartitions("site_id")
-        writer.write.mode("overwrite").partitionBy("date").parquet(f"{path}/{name}")
+        df.repartition("date").sortWithinPartitions("site_id").write.mode("overwrite") \
+            .partitionBy("date").parquet(location)
     else:
         sort = [c for c in ("site_id", "id") if c in df.columns]
         (df.sortWithinPartitions(*sort) if sort else df).write.mode("overwrite") \
-            .parquet(f"{path}/{name}")
+            .parquet(location)
 
 
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                   names: Iterable[str] | None = None) -> str:
-    """Write ``tables`` as a new complete version under ``root``.
+                   base: str | None = None) -> dict[str, str]:
+    """Write ``tables`` as a new version under ``root``.
 
-    Tables not given are carried over from the current version.  Returns the
-    folder of the new version, which becomes current only at the end.
+    Tables not given keep the location they have in the current version of
+    ``root``, or else in ``base``.  Returns the new manifest.
     """
-    previous = current_version(spark, root)
-    version = f"{root}/v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    names = list(names or tables.keys())
-    for name in names:
-        write_table(tables[name], version, name)
-    if previous:
-        for name in SNAPSHOT_TABLES:
-            if name not in tables:
-                write_table(read_table(spark, previous, name), version, name)
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(f"{root}/_current")
-    return version
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the complete version last written under ``root``, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/_current")
-    if not marker.getFileSystem(conf).exists(marker):
+    version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    manifest = dict(current_manifest(spark, root) or {})
+    if not manifest and base is not None:
+        previous = load_tables(spark, base)
+        manifest = {name: previous.location(name) for name in SCHEMAS
+                    if _exists(spark, previous.location(name))}
+    for name, df in tables.items():
+        location = f"{root}/{version}/{name}"
+        write_table(df, location, name)
+        manifest[name] = location
+    rows = sorted(manifest.items())
+    spark.createDataFrame(rows, "table string, location string").coalesce(1) \
+        .write.mode("errorifexists").json(f"{root}/_manifests/{version}")
+    return manifest
+
+
+def current_manifest(spark: SparkSession, root: str) -> dict[str, str] | None:
+    """Table locations of the latest complete version under ``root``."""
+    folder = f"{root}/_manifests"
+    if not _exists(spark, folder):
         return None
-    row = spark.read.schema("version string").json(f"{root}/_current").first()
-    return row["version"] if row else None
-
-
+    fs, p = _fs(spark, folder)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    for name in reversed(names):
+        if _exists(spark, f"{folder}/{name}/_SUCCESS"):
+            rows = spark.read.schema("table string, location string") \
+                .json(f"{folder}/{name}").collect()
+            return {row["table"]: row["location"] for row in rows}
+    return None
