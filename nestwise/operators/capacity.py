@@ -26,47 +26,52 @@ from nestwise.functions import dates as d
 from nestwise.functions import rules as r
 from nestwise.functions.windows import count_upto, first_after
 from nestwise.operators import progression as prog
+from nestwise.session import checkpoint_root
 
 _NO_DATE = -10_000_000  # stands for "no projection date" in class keys
 
 
-def placements(requests: DataFrame, rooms: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Requests whose intake room exists, with room capacity and name."""
-    assigned = prog.assign_rooms(requests, rooms, as_of).where(F.col("room_id").isNotNull())
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a result that several later steps read, once, into the
+    session's checkpoint folder (a shared file system on a cluster), so the
+    steps read it instead of each re-running its scans and joins."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def placements(assigned: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Assigned requests whose intake room exists, with the room's capacity."""
     room = rooms.select(F.col("id").alias("room_id"), "max_capacity")
-    return assigned.join(room, "room_id")
+    return assigned.where(F.col("room_id").isNotNull()).join(room, "room_id")
 
 
-def _occupants(children: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Active occupants per room with their leave date and projection date."""
+def occupants(children: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Active occupants per room with the dates the capacity check needs:
+    leave date (also their move date out of a feeder room) and projection
+    date (when a Toddlers or Pre-School occupant no longer counts)."""
     occ = prog.stored_rooms(children, rooms)
     proj = (F.when(F.col("room_name") == r.TODDLERS, d.hard("dob", 3))
             .when(F.col("room_name") == r.PRE_SCHOOL, d.hard("dob", 4)))
-    return occ.select("child_id", "room_id", "room_name", prog.leave_date_of().alias("leave_date"),
-                      proj.alias("proj_date"))
+    return occ.select("child_id", "site_id", "room_id", "room_name", "first_name", "last_name",
+                      prog.leave_date_of().alias("leave_date"), proj.alias("proj_date"))
 
 
 def _with_self(pl: DataFrame, occ: DataFrame) -> DataFrame:
     """Mark whether the request's own child is an occupant of the chosen
-    room, with that child's leave and projection dates."""
+    room, with that child's projection date."""
     own = occ.select(F.col("child_id").alias("_own_child"), F.col("room_id").alias("_own_room"),
-                     F.col("leave_date").alias("own_leave_date"),
                      F.col("proj_date").alias("own_proj_date"))
     j = pl.join(own, pl["child_id"] == own["_own_child"], "left")
     is_self = F.coalesce(F.col("_own_room") == F.col("room_id"), F.lit(False))
     return j.withColumn("self_occupant", is_self) \
         .withColumn("own_proj_date", F.when(is_self, F.col("own_proj_date"))) \
-        .drop("_own_child", "_own_room", "own_leave_date")
+        .drop("_own_child", "_own_room")
 
 
-def capacity_at_start(requests: DataFrame, rooms: DataFrame, children: DataFrame,
-                      as_of: _dt.date) -> DataFrame:
+def capacity_from(assigned: DataFrame, occ: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per placement: after (occupants other than the child, plus one),
-    leavers by the start date, effective and blocked.  Extra columns
-    (max_capacity, start_date, self_occupant, own_proj_date, ...) are kept
-    for the later steps."""
-    pl = placements(requests, rooms, as_of)
-    occ = _occupants(children, rooms)
+    leavers by the start date, effective and blocked."""
+    pl = placements(assigned, rooms)
     heads = occ.groupBy("room_id").agg(F.count(F.lit(1)).alias("occupants"))
     pl = _with_self(pl, occ).join(heads, "room_id", "left")
     leavers = count_upto(occ, pl.select("room_id", "start_date"), ["room_id"], "leave_date",
@@ -81,32 +86,51 @@ def capacity_at_start(requests: DataFrame, rooms: DataFrame, children: DataFrame
         .drop("occupants")
 
 
-def next_available(cap: DataFrame, children: DataFrame, rooms: DataFrame,
-                   as_of: _dt.date) -> DataFrame:
+def capacity_at_start(requests: DataFrame, rooms: DataFrame, children: DataFrame,
+                      as_of: _dt.date) -> DataFrame:
+    """capacity_from for raw requests (extra columns kept for later steps)."""
+    return capacity_from(prog.assign_rooms(requests, rooms, as_of), occupants(children, rooms),
+                         rooms)
+
+
+def next_available_from(cap: DataFrame, occ: DataFrame, as_of: _dt.date) -> DataFrame:
     """For blocked placements: the first occupant leave date after
     ``coalesce(start_date, as_of)`` (the request's own child included)."""
     blocked = cap.where("blocked").withColumn("_ref", F.coalesce("start_date", F.lit(as_of)))
-    occ = _occupants(children, rooms)
     nxt = first_after(occ, blocked.select("room_id", "_ref"), ["room_id"], "leave_date",
                       "_ref", "next_available")
     return blocked.join(nxt, ["room_id", "_ref"], "left").select(
         "request_id", "room_id", "next_available")
 
 
-def _mover_dates(children: DataFrame, rooms: DataFrame, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
-    """Movers per destination room, and one row per (room, move date) with
-    ``gone`` (occupants whose projection date is on or before it, self not
-    yet excluded), movers that day and movers up to that day."""
-    movers = prog.hard_movers(children, rooms, as_of)
-    occ = _occupants(children, rooms)
+def next_available(cap: DataFrame, children: DataFrame, rooms: DataFrame,
+                   as_of: _dt.date) -> DataFrame:
+    return next_available_from(cap, occupants(children, rooms), as_of)
+
+
+def movers_from(occ: DataFrame, rooms: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Hard movers per destination room: feeder-room occupants of the same
+    site whose leave date falls in (as_of, turn(as_of, 2)]."""
+    horizon = d.turn(F.lit(as_of), r.HORIZON_YEARS)
+    feeders = occ.where(F.col("room_name").isin(*r.NEXT_ROOM) &
+                        (F.col("leave_date") > F.lit(as_of)) & (F.col("leave_date") <= horizon)) \
+        .select("site_id", F.col("room_name").alias("feeder_name"), "child_id",
+                F.col("leave_date").alias("move_date"), "first_name", "last_name")
+    dest = prog.destination_rooms(rooms).select("room_id", "site_id", "feeder_name")
+    return dest.join(feeders, ["site_id", "feeder_name"])
+
+
+def _mover_days(movers: DataFrame, occ: DataFrame) -> DataFrame:
+    """One row per (room, move date): occupants whose projection date is on
+    or before it (``gone``, self not yet excluded), movers that day and
+    movers up to that day."""
     per_day = movers.groupBy("room_id", "move_date").agg(F.count(F.lit(1)).alias("n_movers"))
     gone = count_upto(occ, per_day, ["room_id"], "proj_date", "move_date", "gone")
     upto = Window.partitionBy("room_id").orderBy("move_date") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    days = per_day.join(gone, ["room_id", "move_date"], "left") \
+    return per_day.join(gone, ["room_id", "move_date"], "left") \
         .withColumn("gone", F.coalesce("gone", F.lit(0)).cast("long")) \
         .withColumn("movers_upto", F.sum("n_movers").over(upto).cast("long"))
-    return movers, days
 
 
 def _open_placements(cap: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -118,13 +142,9 @@ def _open_placements(cap: DataFrame, rooms: DataFrame) -> DataFrame:
         .withColumn("_pk", pk)
 
 
-def _conflict_days(cap: DataFrame, children: DataFrame, rooms: DataFrame, as_of: _dt.date,
-                   cumulative: bool):
-    """(class, move_date) pairs that conflict, plus the open placements and
-    the movers.  ``gone`` excludes the request's own child once its
-    projection date has passed."""
-    movers, days = _mover_dates(children, rooms, as_of)
-    open_pl = _open_placements(cap, rooms)
+def _conflict_hits(open_pl: DataFrame, days: DataFrame, cumulative: bool) -> DataFrame:
+    """(class, move_date) pairs that conflict.  ``gone`` excludes the
+    request's own child once its projection date has passed."""
     classes = open_pl.select("room_id", "after", "max_capacity", "_pk", "own_proj_date").distinct()
     j = classes.join(days, "room_id")
     own_gone = F.coalesce(F.col("own_proj_date") <= F.col("move_date"), F.lit(False)).cast("long")
@@ -133,14 +153,17 @@ def _conflict_days(cap: DataFrame, children: DataFrame, rooms: DataFrame, as_of:
         projected = F.col("after") - gone + F.col("movers_upto")
     else:
         projected = F.col("after") - gone + 1
-    hits = j.withColumn("projected", projected.cast("long")) \
+    return j.withColumn("projected", projected.cast("long")) \
         .where(F.col("projected") > F.col("max_capacity")) \
         .select("room_id", "after", "_pk", "move_date", "n_movers", "projected")
-    return open_pl, hits, movers
 
 
-def _conflict_rows(cap, children, rooms, as_of, cumulative: bool) -> DataFrame:
-    open_pl, hits, movers = _conflict_days(cap, children, rooms, as_of, cumulative)
+def conflict_rows(cap: DataFrame, occ: DataFrame, rooms: DataFrame, as_of: _dt.date,
+                  cumulative: bool = False) -> DataFrame:
+    """Every conflicting (placement, mover) pair, with mover names."""
+    movers = movers_from(occ, rooms, as_of)
+    open_pl = _open_placements(cap, rooms)
+    hits = _conflict_hits(open_pl, _mover_days(movers, occ), cumulative)
     per_req = open_pl.select("request_id", "room_id", "after", "_pk").join(
         hits, ["room_id", "after", "_pk"])
     mv = movers.select("room_id", "move_date", F.col("child_id").alias("mover_child_id"),
@@ -152,7 +175,7 @@ def future_conflicts(cap: DataFrame, children: DataFrame, rooms: DataFrame,
                      as_of: _dt.date) -> DataFrame:
     """One row per (open placement, hard mover) that would overfill the room;
     movers do not accumulate."""
-    rows = _conflict_rows(cap, children, rooms, as_of, cumulative=False)
+    rows = conflict_rows(cap, occupants(children, rooms), rooms, as_of)
     reason = F.format_string("Room will be full when %s %s must move in (%s)", "first_name",
                              "last_name", F.date_format("move_date", "yyyy-MM-dd"))
     return rows.select("request_id", "room_id", "mover_child_id", "move_date",
@@ -163,15 +186,16 @@ def cumulative_conflicts(cap: DataFrame, children: DataFrame, rooms: DataFrame,
                          as_of: _dt.date) -> DataFrame:
     """As future_conflicts, but every mover up to the move date stays in the
     projection: projected = after - gone + movers so far."""
-    rows = _conflict_rows(cap, children, rooms, as_of, cumulative=True)
+    rows = conflict_rows(cap, occupants(children, rooms), rooms, as_of, cumulative=True)
     return rows.select("request_id", "room_id", "mover_child_id", "move_date", "projected")
 
 
-def conflict_summary(cap: DataFrame, children: DataFrame, rooms: DataFrame,
+def conflict_summary(cap: DataFrame, occ: DataFrame, rooms: DataFrame,
                      as_of: _dt.date) -> DataFrame:
     """Per open placement with conflicts: their number and the earliest
     move date, computed from conflicting days without listing movers."""
-    open_pl, hits, _ = _conflict_days(cap, children, rooms, as_of, cumulative=False)
+    open_pl = _open_placements(cap, rooms)
+    hits = _conflict_hits(open_pl, _mover_days(movers_from(occ, rooms, as_of), occ), False)
     per_class = hits.groupBy("room_id", "after", "_pk").agg(
         F.sum("n_movers").cast("long").alias("conflicts"),
         F.min("move_date").alias("first_conflict"))
@@ -183,12 +207,13 @@ def placement_verdicts(requests: DataFrame, rooms: DataFrame, children: DataFram
                        as_of: _dt.date) -> DataFrame:
     """ineligible, blocked, warning or ok per request, with the next
     available date (blocked) and the earliest conflict (warning)."""
-    assigned = prog.assign_rooms(requests, rooms, as_of).select(
-        "request_id", "site_id", "room_id", "ineligible")
-    cap = capacity_at_start(requests, rooms, children, as_of)
-    nxt = next_available(cap, children, rooms, as_of).select("request_id", "next_available")
-    summ = conflict_summary(cap, children, rooms, as_of)
-    out = assigned.join(cap.select("request_id", "blocked"), "request_id", "left") \
+    assigned = prog.assign_rooms(requests, rooms, as_of)
+    occ = shared(occupants(children, rooms))
+    cap = shared(capacity_from(assigned, occ, rooms))
+    nxt = next_available_from(cap, occ, as_of).select("request_id", "next_available")
+    summ = conflict_summary(cap, occ, rooms, as_of)
+    out = assigned.select("request_id", "site_id", "room_id", "ineligible") \
+        .join(cap.select("request_id", "blocked"), "request_id", "left") \
         .join(nxt, "request_id", "left").join(summ, "request_id", "left")
     conflicts = F.coalesce("conflicts", F.lit(0)).cast("long")
     verdict = (F.when(F.col("ineligible"), F.lit("ineligible"))

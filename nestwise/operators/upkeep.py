@@ -125,33 +125,50 @@ def _repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def constraint_audit(db: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rule, column_name, id) for every stored row that breaks a
-    NOT NULL, primary key, UNIQUE, CHECK or foreign key rule."""
-    parts = []
-
-    def add(table, rule, column, rows):
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                 F.lit(column).alias("column_name"), F.col("id")))
+    NOT NULL, primary key, UNIQUE, CHECK or foreign key rule.
 
+    Row rules (NOT NULL, CHECK, foreign key) are evaluated in one pass per
+    table: foreign keys become left joins to the distinct referenced ids,
+    and each row yields the array of rules it breaks.  Key rules are one
+    grouped count per key (combined before the shuffle).
+    """
+    parts = []
     for table in SNAPSHOT_TABLES:
         df = db[table]
-        for col in NOT_NULL[table]:
-            add(table, "not_null", col, df.where(F.col(col).isNull()))
-        add(table, "primary_key", "id", _repeated(df.where(F.col("id").isNotNull()), ["id"]))
+        broken = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"),
+                                                      F.lit(c).alias("column_name")))
+                  for c in NOT_NULL[table]]
+        for col, good in _checks().get(table, []):
+            broken.append(F.when(F.col(col).isNotNull() & ~good,
+                                 F.struct(F.lit("check").alias("rule"),
+                                          F.lit(col).alias("column_name"))))
+        for (t, col), target in FOREIGN_KEYS.items():
+            if t != table:
+                continue
+            flag = f"_known_{col}"
+            ids = db[target].where(F.col("id").isNotNull()).select(F.col("id").alias(col)) \
+                .distinct().withColumn(flag, F.lit(True))
+            df = df.join(ids, col, "left")
+            broken.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(),
+                                 F.struct(F.lit("foreign_key").alias("rule"),
+                                          F.lit(col).alias("column_name"))))
+        rows = df.select("id", F.explode(F.filter(F.array(*broken), lambda x: x.isNotNull()))
+                         .alias("b"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.col("b.rule").alias("rule"),
+                                 F.col("b.column_name").alias("column_name"), "id"))
+        keyed = [("primary_key", ["id"])]
         if table in UNIQUE_KEYS:
-            keys = UNIQUE_KEYS[table]
-            full = df.where(F.col(keys[0]).isNotNull())
-            for k in keys[1:]:
+            keyed.append(("unique", list(UNIQUE_KEYS[table])))
+        for rule, keys in keyed:
+            full = db[table]
+            for k in keys:
                 full = full.where(F.col(k).isNotNull())
-            add(table, "unique", ",".join(keys), _repeated(full, keys))
-        for col, good in _checks().get(table, []):
-            add(table, "check", col, df.where(F.col(col).isNotNull() & ~good))
-    for (table, col), target in FOREIGN_KEYS.items():
-        ids = db[target].select(F.col("id").alias(col)).where(F.col(col).isNotNull()).distinct()
-        add(table, "foreign_key", col,
-            db[table].where(F.col(col).isNotNull()).join(ids, col, "left_anti"))
+            parts.append(_repeated(full.select("id", *[k for k in keys if k != "id"]), keys)
+                         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                 F.lit(",".join(keys)).alias("column_name"), "id"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.distinct()
 
 

@@ -6,7 +6,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from nestwise.operators import capacity as cap
+from nestwise.operators import progression as prog
 from nestwise.plans import AS_OF
 from nestwise.sources.tables import load_tables
 
@@ -22,22 +25,34 @@ def capacity_at_start(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -
         "request_id", "room_id", "after", "leavers", "effective", "blocked")
 
 
-def next_available(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+def _shared_capacity(spark, path, as_of):
     req, rooms, children = _inputs(spark, path)
-    c = cap.capacity_at_start(req, rooms, children, as_of)
-    return cap.next_available(c, children, rooms, as_of)
+    occ = cap.shared(cap.occupants(children, rooms))
+    c = cap.shared(cap.capacity_from(prog.assign_rooms(req, rooms, as_of), occ, rooms))
+    return c, occ, rooms
+
+
+def next_available(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    c, occ, _ = _shared_capacity(spark, path, as_of)
+    return cap.next_available_from(c, occ, as_of)
+
+
+def _reason(rows: DataFrame) -> DataFrame:
+    reason = F.format_string("Room will be full when %s %s must move in (%s)", "first_name",
+                             "last_name", F.date_format("move_date", "yyyy-MM-dd"))
+    return rows.select("request_id", "room_id", "mover_child_id", "move_date",
+                       reason.alias("reason"))
 
 
 def future_conflicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    req, rooms, children = _inputs(spark, path)
-    c = cap.capacity_at_start(req, rooms, children, as_of)
-    return cap.future_conflicts(c, children, rooms, as_of)
+    c, occ, rooms = _shared_capacity(spark, path, as_of)
+    return _reason(cap.conflict_rows(c, occ, rooms, as_of))
 
 
 def cumulative_conflicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    req, rooms, children = _inputs(spark, path)
-    c = cap.capacity_at_start(req, rooms, children, as_of)
-    return cap.cumulative_conflicts(c, children, rooms, as_of)
+    c, occ, rooms = _shared_capacity(spark, path, as_of)
+    return cap.conflict_rows(c, occ, rooms, as_of, cumulative=True).select(
+        "request_id", "room_id", "mover_child_id", "move_date", "projected")
 
 
 def placement_verdicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
