@@ -47,7 +47,7 @@ def calendar_occupancy(spark: SparkSession, path: str, start: _dt.date = ANCHOR,
 
 
 def calendar_outlook(spark: SparkSession, path: str, anchor: _dt.date = ANCHOR,
-                     weeks_ahead: int = 52) -> DataFrame:
+                     weeks_ahead: int = 0) -> DataFrame:
     db = load_tables(spark, path)
     return cal.calendar_outlook(db["rooms"], db["children"], db["child_scheduled_days"],
                                 anchor, weeks_ahead)
