@@ -2,7 +2,7 @@
 
 Every job reads the events as a file stream with the declared schema and
 writes, per micro-batch, the batch's first copy of each seq into a partial
-table under ``<out>/partials/batch_id=<n>``.  Writing a batch id's folder in
+table under ``<out>/partials/batch_id=<n>/date=<d>``.  Writing a batch id's folder in
 overwrite mode makes a replayed batch (after a crash between the write and
 the checkpoint commit) change nothing, and the checkpoint makes a restart
 neither lose nor repeat input.  Because results are re-aggregated from the
@@ -55,6 +55,8 @@ def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def read_partials(spark: SparkSession, out: str) -> DataFrame:
+    """All partials; ``batch_id`` and ``date`` are partition folders, so a
+    filter or a join on date prunes the files read."""
     return spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out}/partials")
 
 
@@ -76,12 +78,11 @@ def run_stream(spark: SparkSession, source: str, out: str,
     """Process all available events (trigger availableNow) and stop."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = batch_partials(batch, batch_id)
-        part.drop("batch_id").write.mode("overwrite") \
+        part.drop("batch_id").write.mode("overwrite").partitionBy("date") \
             .parquet(f"{out}/partials/batch_id={batch_id}")
         if after_batch is not None:
-            after_batch(spark, spark.read.schema(PARTIAL_SCHEMA)
-                        .parquet(f"{out}/partials/batch_id={batch_id}")
-                        .withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            after_batch(spark, read_partials(spark, out).where(F.col("batch_id") == batch_id),
+                        batch_id)
 
     query = (read_event_stream(spark, source, files_per_batch).writeStream
              .foreachBatch(handle)

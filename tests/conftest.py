@@ -13,6 +13,8 @@ import pytest
 
 from nestwise.session import build_session
 
+CREATED_UTC = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
 TABLES = ("rooms", "children", "emergency_contacts", "authorised_pickups", "child_scheduled_days",
           "attendance", "checkin_events", "staff", "staff_availability", "rota_entries",
           "placement_requests", "child_records")
