@@ -78,7 +78,7 @@ def run_stream(spark: SparkSession, source: str, out: str,
     """Process all available events (trigger availableNow) and stop."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = batch_partials(batch, batch_id)
-        part.drop("batch_id").write.mode("overwrite").partitionBy("date") \
+        part.drop("batch_id").repartition("date").write.mode("overwrite").partitionBy("date") \
             .parquet(f"{out}/partials/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(spark, read_partials(spark, out).where(F.col("batch_id") == batch_id),

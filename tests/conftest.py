@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 import os
 import tempfile
 
@@ -77,17 +78,17 @@ def _norm(v):
 
 
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = [tuple(_norm(r[c]) for c in columns) for _, r in pdf.iterrows()]
-    return sorted(out, key=repr)
+    cols = [pdf[c].tolist() for c in columns]
+    return [tuple(_norm(v) for v in row) for row in zip(*cols)]
 
 
 def assert_same_rows(got, expected: pd.DataFrame):
     """Spark DataFrame vs pandas frame: same columns, same rows as multisets."""
     columns = got.columns
     assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
-    g = rows_of(got.toPandas(), columns)
-    e = rows_of(expected, columns)
-    missing = [r for r in e if r not in g][:5]
-    extra = [r for r in g if r not in e][:5]
-    assert len(g) == len(e) and not missing and not extra, \
-        f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}"
+    g = Counter(rows_of(got.toPandas(), columns))
+    e = Counter(rows_of(expected, columns))
+    missing = list((e - g).elements())[:5]
+    extra = list((g - e).elements())[:5]
+    assert not missing and not extra, \
+        f"{sum(g.values())} rows vs {sum(e.values())} expected; missing {missing}; extra {extra}"
