@@ -85,11 +85,15 @@ def calendar_counts(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
                  (F.col("iv.name") == lookup["_name"])).select(
         "room_id", F.col("day_of_week").alias("w"), "iv.f", "iv.t")
     lo = F.lit(first)
-    starts = iv.select("room_id", "w", F.greatest(F.coalesce("f", lo), lo).alias("at"),
-                       F.lit(1).alias("delta"))
-    ends = iv.where(F.col("t").isNotNull()).select(
-        "room_id", "w", F.greatest("t", lo).alias("at"), F.lit(-1).alias("delta"))
-    deltas = starts.unionByName(ends).where(F.col("at") <= F.lit(last))
+    # Both deltas of an interval come from one pass: +1 at its start (open
+    # starts and starts before the spine clamp to the first spine day) and
+    # -1 at its end when it has one.
+    edges = F.array(
+        F.struct(F.greatest(F.coalesce("f", lo), lo).alias("at"), F.lit(1).alias("delta")),
+        F.struct(F.when(F.col("t").isNotNull(), F.greatest("t", lo)).alias("at"),
+                 F.lit(-1).alias("delta")))
+    deltas = iv.select("room_id", "w", F.explode(edges).alias("e")).select(
+        "room_id", "w", "e.at", "e.delta").where(F.col("at").isNotNull() & (F.col("at") <= F.lit(last)))
 
     span = F.array_distinct(F.flatten(F.array(*[d.date_span(s, e) for s, e in ranges])))
     spine = rooms.select(F.col("id").alias("room_id"), "site_id", "max_capacity",
