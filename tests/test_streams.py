@@ -71,3 +71,20 @@ def test_register_stream_equals_batch_merge(spark, data_root):
     days = ev.fold_days(ev.distinct_events(db["checkin_events"]))
     batch = ev.merge_into_attendance(db["attendance"], days, db["children"])
     assert_same_rows(streamed, batch.toPandas())
+
+
+def test_restart_picks_up_only_new_files(spark, data_root):
+    path = f"{data_root}/odd"
+    events = load_tables(spark, path)["checkin_events"]
+    cut = events.approxQuantile("seq", [0.5], 0.0)[0]
+    folder = tempfile.mkdtemp(prefix="events-")
+    events.where(f"seq <= {cut}").repartition(3).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="stream-")
+    jobs.run_stream(spark, folder, out, files_per_batch=1)
+    half = jobs.event_dedup_result(spark, out).count()
+    events.where(f"seq > {cut}").repartition(3).write.mode("append").parquet(folder)
+    jobs.run_stream(spark, folder, out, files_per_batch=1)
+    assert half < events.select("seq").distinct().count()
+    assert_same_rows(jobs.event_dedup_result(spark, out), ev.distinct_events(events).toPandas())
+    assert_same_rows(jobs.attendance_from_events_result(spark, out),
+                     ev.attendance_from_events(events).toPandas())
