@@ -112,7 +112,8 @@ def calendar_publish(spark: SparkSession, path: str, anchor: _dt.date = ANCHOR,
     out = out or scratch_dir(spark, "calendar_publish")
     db = load_tables(spark, path)
     horizon = cal.calendar_horizon(db["rooms"], db["children"], db["child_scheduled_days"], anchor)
-    horizon.repartition("site_id").write.mode("overwrite").partitionBy("site_id") \
-        .parquet(f"{out}/calendar")
+    order = ["site_id", "room_id", "date"]
+    horizon.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
+        .partitionBy("site_id").parquet(f"{out}/calendar")
     return spark.read.schema(horizon.schema).parquet(f"{out}/calendar").select(
         "room_id", "site_id", "date", "week_number", "expected", "spaces", "flag")

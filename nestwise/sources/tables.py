@@ -84,9 +84,15 @@ def load_tables(spark: SparkSession, path: str) -> Snapshot:
 
 def write_table(df: DataFrame, location: str, name: str) -> None:
     """Write one table.  Daily facts are partitioned by date; rows are
-    sorted by site within files so row groups of one site can be skipped."""
+    sorted by site within files so row groups of one site can be skipped.
+
+    Range partitioning on (date, site, id) gives each task a contiguous
+    slice, so one day (or one very large site) is split over many tasks and
+    files instead of landing in one.
+    """
     if name in DATE_PARTITIONED and "date" in df.columns:
-        df.repartition("date").sortWithinPartitions("site_id").write.mode("overwrite") \
+        order = ["date", "site_id", "id"]
+        df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
             .partitionBy("date").parquet(location)
     else:
         sort = [c for c in ("site_id", "id") if c in df.columns]

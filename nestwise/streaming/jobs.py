@@ -135,7 +135,7 @@ def refresh_attendance(spark: SparkSession, base: DataFrame, children: DataFrame
     folded = ev.fold_days(_as_events(w))
     stored = base.join(days, "date", "left_semi")
     merged = ev.merge_into_attendance(stored, folded, children)
-    (merged.repartition("date").write.mode("overwrite")
+    (merged.repartitionByRange("date", "site_id", "child_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date")
      .parquet(f"{out}/attendance"))
 
