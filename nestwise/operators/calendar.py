@@ -161,3 +161,21 @@ def room_roster(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
     return per_day.join(lookup, ["site_id", "_name"]).select(
         "room_id", "date", "child_id", "first_name", "last_name", "dob",
         labels.roster_age(d.months("dob", "date")).alias("age_label"))
+
+
+def room_age_mismatch(rooms: DataFrame, children: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Active children stored in a room other than the one the calendar
+    places them in today by age: (child_id, site_id, room_id, room_name,
+    expected_room_id, expected_room_name).  Children the site has no room
+    for by age get a NULL expected room."""
+    names = rooms.select(F.col("id").alias("room_id"), F.col("name").alias("room_name"))
+    kids = children.where(F.col("is_active") & F.col("room_id").isNotNull()).select(
+        F.col("id").alias("child_id"), "site_id", "room_id", "dob").join(names, "room_id")
+    kids = kids.withColumn("expected_room_name", room_name_on(F.lit(as_of)))
+    lookup = r.room_lookup(rooms, "max").select(
+        "site_id", F.col("name").alias("expected_room_name"),
+        F.col("room_id").alias("expected_room_id"))
+    out = kids.join(lookup, ["site_id", "expected_room_name"], "left")
+    return out.where(F.col("expected_room_id").isNull() |
+                     (F.col("expected_room_id") != F.col("room_id"))).select(
+        "child_id", "site_id", "room_id", "room_name", "expected_room_id", "expected_room_name")

@@ -135,3 +135,16 @@ def occupancy_forecast(rooms: DataFrame, children: DataFrame, schedule: DataFram
     out = fut.join(ratio.select("room_id", "w", "ratio"), ["room_id", "w"], "left")
     return out.select("room_id", "site_id", "date", "expected",
                       (F.col("expected") * F.coalesce("ratio", q)).alias("forecast"))
+
+
+def calendar_accuracy(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
+                      attendance: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """How well the calendar predicted past days: per room and weekday, the
+    children it expected against those who checked in (placed in the
+    calendar room for their age), and the difference."""
+    exp = cal.calendar_occupancy(rooms, children, schedule, start, end)
+    came = calendar_room_attendance(rooms, children, attendance, start, end)
+    out = exp.join(came, ["room_id", "date"], "left")
+    present = F.coalesce("present", F.lit(0)).cast("long")
+    return out.select("room_id", "site_id", "date", "expected", present.alias("present"),
+                      (present - F.col("expected")).alias("difference"))

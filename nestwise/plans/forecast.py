@@ -27,3 +27,10 @@ def occupancy_forecast(spark: SparkSession, path: str,
     db = load_tables(spark, path)
     return fc.occupancy_forecast(db["rooms"], db["children"], db["child_scheduled_days"],
                                  db["attendance"], history_start, history_end, start, end)
+
+
+def calendar_accuracy(spark: SparkSession, path: str,
+                      start: _dt.date = _dt.date(2026, 2, 16), end: _dt.date = AS_OF) -> DataFrame:
+    db = load_tables(spark, path)
+    return fc.calendar_accuracy(db["rooms"], db["children"], db["child_scheduled_days"],
+                                db["attendance"], start, end)

@@ -65,3 +65,8 @@ def calendar_next_september(spark: SparkSession, path: str,
     db = load_tables(spark, path)
     return cal.calendar_next_september(db["rooms"], db["children"], db["child_scheduled_days"],
                                        list(ranges))
+
+
+def room_age_mismatch(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    db = load_tables(spark, path)
+    return cal.room_age_mismatch(db["rooms"], db["children"], as_of)

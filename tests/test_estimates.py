@@ -127,3 +127,15 @@ def test_gap_fill_uses_free_contracted_staff_once_per_day(spark, data_root):
     for _, r in props.iterrows():
         assert (r["staff_id"], (r["date"].weekday() + 1) % 7) in avail
         assert (r["staff_id"], r["date"]) not in booked
+
+
+def test_calendar_accuracy_counts_checked_in_children(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    acc = forecast.calendar_accuracy(spark, path).toPandas()
+    cal = progression.calendar_occupancy(spark, path, dt.date(2026, 2, 16), dt.date(2026, 4, 10))
+    assert len(acc) == cal.count()
+    assert (acc["difference"] == acc["present"] - acc["expected"]).all()
+    total = duck(path, """SELECT count(*) AS n FROM attendance a JOIN children c ON c.id = a.child_id
+                          WHERE c.is_active AND a.checked_in_at IS NOT NULL AND isodow(a.date) <= 5
+                            AND a.date BETWEEN DATE '2026-02-16' AND DATE '2026-04-10'""")["n"][0]
+    assert 0 < acc["present"].sum() <= total
