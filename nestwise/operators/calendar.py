@@ -30,7 +30,8 @@ def scheduled_children(children: DataFrame, schedule: DataFrame) -> DataFrame:
     """Active children with their distinct scheduled weekdays (1 = Mon)."""
     days = schedule.select("child_id", "day_of_week").distinct()
     kids = children.where(F.col("is_active")).select(
-        F.col("id").alias("child_id"), "site_id", "first_name", "last_name", "dob")
+        F.col("id").alias("child_id"), "site_id", "first_name", "last_name", "dob",
+        "start_date")
     return kids.join(days, "child_id")
 
 
@@ -69,13 +70,26 @@ def _intervals(next_september: bool):
 
 
 def calendar_counts(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
-                    ranges: Sequence[Range], next_september: bool = False) -> DataFrame:
+                    ranges: Sequence[Range], next_september: bool = False,
+                    respect_start_date: bool = False) -> DataFrame:
     """(room_id, site_id, date, expected, spaces) for every room and weekday
-    date in the given inclusive ranges."""
+    date in the given inclusive ranges.
+
+    By default a child counts whatever their start date; with
+    ``respect_start_date`` a child with a start date counts only from it.
+    """
     first = min(s for s, _ in ranges)
     last = max(e for _, e in ranges)
     kids = scheduled_children(children, schedule)
-    iv = kids.select("site_id", "day_of_week", F.explode(_intervals(next_september)).alias("iv"))
+    iv = kids.select("site_id", "day_of_week", "start_date",
+                     F.explode(_intervals(next_september)).alias("iv"))
+    if respect_start_date:
+        # Cut each interval to [start_date, ...); intervals ending by then vanish.
+        begin = F.when(F.col("start_date").isNull(), F.col("iv.f")).otherwise(
+            F.greatest(F.coalesce(F.col("iv.f"), F.col("start_date")), F.col("start_date")))
+        iv = iv.withColumn("iv", F.struct(F.col("iv.name").alias("name"), begin.alias("f"),
+                                          F.col("iv.t").alias("t"))) \
+            .where(F.col("iv.t").isNull() | F.col("iv.f").isNull() | (F.col("iv.f") < F.col("iv.t")))
     # An After School interval exists only with a known start.
     iv = iv.where(~((F.col("iv.name") == r.AFTER_SCHOOL) & F.col("iv.f").isNull()))
     # Intervals that end before they start (none by construction) or before
@@ -149,13 +163,16 @@ def calendar_next_september(rooms: DataFrame, children: DataFrame, schedule: Dat
 
 
 def room_roster(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
-                start: _dt.date, end: _dt.date) -> DataFrame:
+                start: _dt.date, end: _dt.date, respect_start_date: bool = False) -> DataFrame:
     """The children behind each calendar cell from start to end, with a
-    roster age label.  Per cell the row count equals ``expected``."""
+    roster age label.  Per cell the row count equals ``expected`` (with the
+    same ``respect_start_date`` choice)."""
     kids = scheduled_children(children, schedule)
-    per_day = kids.select("child_id", "site_id", "first_name", "last_name", "dob",
+    per_day = kids.select("child_id", "site_id", "first_name", "last_name", "dob", "start_date",
                           "day_of_week", F.explode(d.date_span(start, end)).alias("date")) \
         .where(d.weekday_mon1("date") == F.col("day_of_week"))
+    if respect_start_date:
+        per_day = per_day.where(F.col("start_date").isNull() | (F.col("date") >= F.col("start_date")))
     per_day = per_day.withColumn("_name", room_name_on("date"))
     lookup = r.room_lookup(rooms, "max").withColumnRenamed("name", "_name")
     return per_day.join(lookup, ["site_id", "_name"]).select(

@@ -68,8 +68,12 @@ def day_lists(days: DataFrame, key: str, out: str) -> DataFrame:
 
 
 def child_profiles(children: DataFrame, rooms: DataFrame, contacts: DataFrame,
-                   pickups: DataFrame, schedule: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every child, active or not, with room, long age label and lists."""
+                   pickups: DataFrame, schedule: DataFrame, as_of: _dt.date,
+                   ids: DataFrame | None = None) -> DataFrame:
+    """Every child (or those whose ``id`` is in ``ids``), active or not, with
+    room, long age label and lists."""
+    if ids is not None:
+        children = children.join(ids.select("id").distinct(), "id", "left_semi")
     base = children.join(_room_names(rooms), "room_id", "left")
     c = contact_lists(contacts).withColumnRenamed("child_id", "id")
     p = pickup_lists(pickups).withColumnRenamed("child_id", "id")
@@ -90,8 +94,12 @@ def list_staff(staff: DataFrame) -> DataFrame:
         "access_ni_expiry_date")
 
 
-def staff_profiles(staff: DataFrame, availability: DataFrame) -> DataFrame:
-    """Every staff member with their available weekdays ascending."""
+def staff_profiles(staff: DataFrame, availability: DataFrame,
+                   ids: DataFrame | None = None) -> DataFrame:
+    """Every staff member (or those whose ``id`` is in ``ids``) with their
+    available weekdays ascending."""
+    if ids is not None:
+        staff = staff.join(ids.select("id").distinct(), "id", "left_semi")
     days = day_lists(availability, "staff_id", "available_days").withColumnRenamed("staff_id", "id")
     return staff.join(days, "id", "left").select(
         *STAFF_COLUMNS, _empty("available_days", "int").alias("available_days"))

@@ -99,3 +99,20 @@ def test_roster_matches_calendar_and_labels(spark):
     assert after_school[34] == "4y 4mo"
     counts = {r["room_id"]: r["count"] for r in roster.groupBy("room_id").count().collect()}
     assert counts == {1: 12, 2: 11, 3: 18, 4: 8}
+
+
+def test_calendar_can_respect_start_dates(spark):
+    db = scenario(spark)
+    day = D(2026, 4, 10)
+    args = (db["rooms"], db["children"], db["child_scheduled_days"])
+    plain = {r["room_id"]: r["expected"] for r in cal.calendar_counts(*args, [(day, day)]).collect()}
+    later = {r["room_id"]: r["expected"]
+             for r in cal.calendar_counts(*args, [(day, day)], respect_start_date=True).collect()}
+    assert plain[2] == 20 and later[2] == 19
+    roster = cal.room_roster(*args, day, day, respect_start_date=True)
+    assert roster.where("room_id = 2").count() == 19
+    may = D(2026, 5, 1)
+    after = {r["room_id"]: r["expected"]
+             for r in cal.calendar_counts(*args, [(may, may)], respect_start_date=True).collect()}
+    assert after == {r["room_id"]: r["expected"]
+                     for r in cal.calendar_counts(*args, [(may, may)]).collect()}
