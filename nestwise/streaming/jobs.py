@@ -28,6 +28,8 @@ from nestwise.operators import attendance as att
 from nestwise.sources.schema import SCHEMAS
 from nestwise.streaming import events as ev
 
+SEQ_BUCKET = 1 << 16  # seqs per bucket of the seq index
+SEQ_INDEX_SCHEMA = "seq long, date date, batch_id long, bucket long"
 PARTIAL_SCHEMA = ("seq long, site_id long, child_id long, kind string, ts timestamp, "
                   "received_at timestamp, copies long, max_ts timestamp, date date, batch_id long")
 
@@ -80,6 +82,12 @@ def run_stream(spark: SparkSession, source: str, out: str,
         part = batch_partials(batch, batch_id)
         part.drop("batch_id").repartition("date").write.mode("overwrite").partitionBy("date") \
             .parquet(f"{out}/partials/batch_id={batch_id}")
+        # Where each seq's copies landed, by seq bucket, so a later batch finds
+        # earlier copies of its seqs by reading only the buckets it touches.
+        written = read_partials(spark, out).where(F.col("batch_id") == batch_id)
+        written.select("seq", "date", (F.floor(F.col("seq") / SEQ_BUCKET)).alias("bucket")) \
+            .repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(f"{out}/seqs/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(spark, read_partials(spark, out).where(F.col("batch_id") == batch_id),
                         batch_id)
@@ -116,11 +124,14 @@ def arrivals_result(spark: SparkSession, out: str, minutes: int = 15) -> DataFra
 # ----------------------------------------------------- attendance upkeep
 
 
-def _days_touched(partials: DataFrame, batch: DataFrame) -> DataFrame:
+def _days_touched(spark: SparkSession, out: str, batch: DataFrame) -> DataFrame:
     """Dates whose winning events may change with this batch: the dates of
-    its copies and of every earlier copy of the same seqs."""
-    seqs = batch.select("seq").distinct()
-    return partials.join(seqs, "seq", "left_semi").select("date").distinct()
+    its copies and of every earlier copy of the same seqs (looked up in the
+    seq index; the join on the bucket partition column prunes the folders
+    read to the buckets of this batch)."""
+    seqs = batch.select("seq", F.floor(F.col("seq") / SEQ_BUCKET).alias("bucket")).distinct()
+    index = spark.read.schema(SEQ_INDEX_SCHEMA).parquet(f"{out}/seqs")
+    return index.join(seqs, ["bucket", "seq"], "left_semi").select("date").distinct()
 
 
 def refresh_attendance(spark: SparkSession, base: DataFrame, children: DataFrame, out: str,
@@ -128,7 +139,7 @@ def refresh_attendance(spark: SparkSession, base: DataFrame, children: DataFrame
     """Recompute the register for the days a batch touches and overwrite
     those date partitions of ``<out>/attendance``."""
     partials = read_partials(spark, out)
-    days = _days_touched(partials, batch)
+    days = _days_touched(spark, out, batch)
     on_days = partials.join(days, "date", "left_semi").select("seq").distinct()
     w = winners(partials.join(on_days, "seq", "left_semi"))
     w = w.withColumn("date", clock.utc_date("ts")).join(days, "date", "left_semi")
