@@ -61,7 +61,7 @@ def first_after(items: DataFrame, probes: DataFrame, keys: Sequence[str], item_d
 
 def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value: Column,
                       out: str, inclusive: bool = True,
-                      bucket_width: int = 1 << 16) -> DataFrame:
+                      bucket_width: int = 1 << 16, ties: Sequence[str] = ()) -> DataFrame:
     """Running total of ``value`` within each group, in the order of a
     unique integer ``order_col``, without a window over a whole group.
 
@@ -77,7 +77,7 @@ def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_off"))
-    local = Window.partitionBy(*group, "_b").orderBy(order_col) \
+    local = Window.partitionBy(*group, "_b").orderBy(order_col, *ties) \
         .rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum("_v").over(local)
     if not inclusive:
@@ -88,7 +88,8 @@ def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value
 
 
 def row_number_within(df: DataFrame, group: Sequence[str], order_col: str, out: str = "rn",
-                      bucket_width: int = 1 << 16) -> DataFrame:
-    """1-based row number within each group, ordered by a unique integer
-    ``order_col`` (see ``prefix_sum_within``)."""
-    return prefix_sum_within(df, group, order_col, F.lit(1), out, True, bucket_width)
+                      bucket_width: int = 1 << 16, ties: Sequence[str] = ()) -> DataFrame:
+    """1-based row number within each group, ordered by an integer
+    ``order_col`` and then ``ties`` (which must make the order unique; rows
+    with equal ``order_col`` share a bucket).  See ``prefix_sum_within``."""
+    return prefix_sum_within(df, group, order_col, F.lit(1), out, True, bucket_width, ties)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nestwise.functions import dates as d
 from nestwise.functions import rules as r
-from nestwise.functions.windows import count_upto, first_after
+from nestwise.functions.windows import count_upto, first_after, row_number_within
 from nestwise.operators import progression as prog
 from nestwise.session import checkpoint_root
 
@@ -239,26 +239,56 @@ def repeat_of(requests: DataFrame) -> DataFrame:
 
 
 def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFrame,
-                        as_of: _dt.date) -> DataFrame:
+                        as_of: _dt.date, block_size: int = 4096) -> DataFrame:
     """Requests of each room compete in arrival order: one is accepted when
     its effective occupancy plus the places already taken fits.
 
-    The acceptance of one request depends on all earlier ones, which no
-    built-in aggregate expresses, so each room's requests are scanned by a
-    grouped-map Pandas function (Arrow batches, one small group per room).
+    Acceptance depends on every earlier decision in the room, which no
+    built-in aggregate expresses, so this is a distributed scan.  The count
+    of places taken never exceeds the room's capacity + 1, so a block of
+    ``block_size`` consecutive requests acts as a function on that small
+    range of counts.  (1) Each block's function is tabulated in parallel;
+    (2) per room the small tables are composed in block order, giving each
+    block's incoming count; (3) each block replays its requests from that
+    count.  Every pandas group holds one block, or one row per (block,
+    count) of a room, never a whole queue.
     """
     cap = capacity_at_start(requests, rooms, children, as_of).select(
         "request_id", "room_id", "requested_at", "effective", "max_capacity")
-    schema = ("request_id long, room_id long, position int, accepted boolean, "
-              "places_taken_before long")
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def allocate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-        slack = (pdf["max_capacity"].to_numpy() - pdf["effective"].to_numpy()).astype(np.int64)
+    ranked = row_number_within(cap.withColumn("_t", F.unix_micros("requested_at")), ["room_id"],
+                               "_t", "position", ties=["request_id"]).drop("_t")
+    ranked = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
+
+    # Each function is defined inside so that it is shipped to the Python
+    # workers by value.
+    def tabulate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        top = int(pdf["max_capacity"].iloc[0]) + 1
+        slack = (pdf["max_capacity"] - pdf["effective"]).to_numpy(dtype=np.int64)
+        start = np.arange(max(top, 0) + 1, dtype=np.int64)
+        count = start.copy()
+        for s in slack:
+            count = count + (count <= s)
+        return pd.DataFrame({"room_id": pdf["room_id"].iloc[0], "block": pdf["block"].iloc[0],
+                             "x_in": start, "x_out": count})
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        table = {(b, x): y for b, x, y in zip(pdf["block"], pdf["x_in"], pdf["x_out"])}
+        blocks = sorted(set(pdf["block"]))
+        top = int(pdf["x_in"].max())
+        count, starts = 0, []
+        for b in blocks:
+            starts.append(count)
+            count = int(table[(b, min(count, top))])
+        return pd.DataFrame({"room_id": pdf["room_id"].iloc[0], "block": blocks,
+                             "start": np.array(starts, dtype=np.int64)})
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        slack = (pdf["max_capacity"] - pdf["effective"]).to_numpy(dtype=np.int64)
         taken = np.zeros(len(pdf), dtype=np.int64)
         accepted = np.zeros(len(pdf), dtype=bool)
-        count = 0
+        count = int(pdf["start"].iloc[0])
         for i, s in enumerate(slack):
             taken[i] = count
             if count <= s:
@@ -266,7 +296,14 @@ def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFra
                 count += 1
         return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(),
                              "room_id": pdf["room_id"].to_numpy(),
-                             "position": np.arange(1, len(pdf) + 1, dtype=np.int32),
+                             "position": pdf["position"].to_numpy().astype(np.int32),
                              "accepted": accepted, "places_taken_before": taken})
 
-    return cap.groupBy("room_id").applyInPandas(allocate, schema)
+    tables = ranked.groupBy("room_id", "block").applyInPandas(
+        tabulate, "room_id long, block long, x_in long, x_out long")
+    starts = tables.groupBy("room_id").applyInPandas(
+        compose, "room_id long, block long, start long")
+    schema = ("request_id long, room_id long, position int, accepted boolean, "
+              "places_taken_before long")
+    return ranked.join(starts, ["room_id", "block"]).groupBy("room_id", "block") \
+        .applyInPandas(replay, schema)

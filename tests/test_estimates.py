@@ -8,6 +8,7 @@ import math
 import tempfile
 
 import numpy as np
+import pytest
 
 from conftest import CREATED_UTC, assert_same_rows, duck
 from nestwise.operators import attendance as att
@@ -68,10 +69,13 @@ def test_absence_forecast_beats_own_share(spark, data_root):
     assert ((m["p_attend"] - y) ** 2).mean() <= ((m["share"] - y) ** 2).mean() + 0.005
 
 
-def test_waitlist_against_sequential_scan(spark, data_root):
+@pytest.mark.parametrize("block_size", [4096, 3])
+def test_waitlist_against_sequential_scan(spark, data_root, block_size):
     path = f"{data_root}/sf0.1"
-    got = {r["request_id"]: r for r in capacity.waitlist_allocation(spark, path).collect()}
     db = load_tables(spark, path)
+    got = {r["request_id"]: r for r in cap.waitlist_allocation(
+        db["placement_requests"], db["rooms"], db["children"], dt.date(2026, 4, 10),
+        block_size=block_size).collect()}
     base = cap.capacity_at_start(db["placement_requests"], db["rooms"], db["children"],
                                  dt.date(2026, 4, 10)).toPandas()
     for _, grp in base.groupby("room_id"):
