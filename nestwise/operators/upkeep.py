@@ -38,7 +38,7 @@ FOREIGN_KEYS = {
 }
 
 
-def _checks() -> dict[str, list[tuple[str, F.Column]]]:
+def _check_rules() -> dict[str, list[tuple[str, F.Column]]]:
     """CHECK rules per table: (column, condition that holds for a good row)."""
     age = F.col("age_group")
     return {
@@ -138,7 +138,7 @@ def constraint_audit(db: Mapping[str, DataFrame]) -> DataFrame:
         broken = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"),
                                                       F.lit(c).alias("column_name")))
                   for c in NOT_NULL[table]]
-        for col, good in _checks().get(table, []):
+        for col, good in _check_rules().get(table, []):
             broken.append(F.when(F.col(col).isNotNull() & ~good,
                                  F.struct(F.lit("check").alias("rule"),
                                           F.lit(col).alias("column_name"))))

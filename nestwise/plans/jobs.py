@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from nestwise.plans import ANCHOR, AS_OF
 from nestwise.plans.rota import ROTA_START
 from nestwise.session import scratch_dir
 from nestwise.sources.schema import SNAPSHOT_TABLES
-from nestwise.sources.tables import load_tables, write_snapshot
+from nestwise.sources.tables import load_tables, publish_version, write_snapshot, write_table
 
 
 def snapshot_ingest(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -33,21 +34,27 @@ def snapshot_ingest(spark: SparkSession, path: str, out: str | None = None) -> D
     write the rest, unchanged, as a new complete snapshot version."""
     out = out or scratch_dir(spark, "snapshot_ingest")
     db = load_tables(spark, path)
-    good, counts = {}, []
+    version = f"{out}/_staging"
+    counts = []
     for name in SNAPSHOT_TABLES:
-        flagged = upkeep.quarantine(db[name], name)
-        good[name] = flagged.where(F.col("_rule").isNull()).drop("_rule")
-        flagged.where(F.col("_rule").isNotNull()).write.mode("overwrite") \
-            .parquet(f"{out}/_quarantine/{name}")
-        counts.append(flagged.agg(F.count(F.lit(1)).alias("rows_in"),
-                                  F.count_if(F.col("_rule").isNotNull()).alias("rows_bad"))
-                      .select(F.lit(name).alias("table_name"), "rows_in", "rows_bad"))
-    write_snapshot(spark, good, f"{out}/snapshot")
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    report = report.select("table_name", "rows_in", "rows_bad",
-                           (F.col("rows_in") - F.col("rows_bad")).alias("rows_out"))
+        # Each table is flagged once (its repeated-id check is a shuffle) and
+        # kept for the good-row write, the quarantine write and the counts;
+        # a lost executor's share is recomputed from the scan.
+        flagged = upkeep.quarantine(db[name], name).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(flagged.where(F.col("_rule").isNull()).drop("_rule"),
+                        f"{version}/{name}", name)
+            flagged.where(F.col("_rule").isNotNull()).write.mode("overwrite") \
+                .parquet(f"{out}/_quarantine/{name}")
+            row = flagged.agg(F.count(F.lit(1)).alias("rows_in"),
+                              F.count_if(F.col("_rule").isNotNull()).alias("rows_bad")).first()
+        finally:
+            flagged.unpersist()
+        counts.append((name, row["rows_in"], row["rows_bad"], row["rows_in"] - row["rows_bad"]))
+    publish_version(spark, f"{out}/snapshot",
+                    {name: f"{version}/{name}" for name in SNAPSHOT_TABLES})
+    report = spark.createDataFrame(
+        counts, "table_name string, rows_in long, rows_bad long, rows_out long")
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 

@@ -117,6 +117,18 @@ def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
         location = f"{root}/{version}/{name}"
         write_table(df, location, name)
         manifest[name] = location
+    return publish_version(spark, root, manifest, version)
+
+
+def publish_version(spark: SparkSession, root: str, locations: Mapping[str, str],
+                    version: str | None = None) -> dict[str, str]:
+    """Make ``locations`` (table -> written dataset folder) the current
+    version of ``root``: tables not named keep their current location.  The
+    manifest is one small JSON dataset; it counts once its job commit has
+    written ``_SUCCESS``."""
+    version = version or \
+        f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    manifest = {**(current_manifest(spark, root) or {}), **locations}
     rows = sorted(manifest.items())
     spark.createDataFrame(rows, "table string, location string").coalesce(1) \
         .write.mode("errorifexists").json(f"{root}/_manifests/{version}")
