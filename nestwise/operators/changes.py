@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.functions import clock
-from nestwise.functions import rules as r
 from nestwise.functions import text
 from nestwise.functions.windows import prefix_sum_within
 from nestwise.session import checkpoint_root

@@ -14,7 +14,7 @@ from conftest import CREATED_UTC, assert_same_rows, duck
 from nestwise.operators import attendance as att
 from nestwise.operators import capacity as cap
 from nestwise.operators import quality
-from nestwise.plans import attendance, capacity, events, forecast, jobs, progression, rota
+from nestwise.plans import attendance, events, forecast, jobs, progression, rota
 from nestwise.sources.schema import SCHEMAS
 from nestwise.sources.tables import load_tables
 from nestwise.streaming import events as ev
