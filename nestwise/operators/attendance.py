@@ -81,6 +81,19 @@ def present_by_room(children: DataFrame, attendance: DataFrame, start: _dt.date,
         F.count(F.lit(1)).alias("n"))
 
 
+def room_day_counts(children: DataFrame, attendance: DataFrame, start: _dt.date,
+                    end: _dt.date) -> DataFrame:
+    """(room_id, date, present, came) per room and date from start to end in
+    one pass: active children of the room in and not out, and those checked
+    in at all."""
+    att = attendance.where(F.col("date").between(F.lit(start), F.lit(end))) \
+        .select("child_id", "date", "checked_in_at", "checked_out_at")
+    kids = children.where(F.col("is_active") & F.col("room_id").isNotNull()).select(
+        F.col("id").alias("child_id"), "room_id")
+    return att.join(kids, "child_id").groupBy("room_id", "date").agg(
+        F.count_if(present(att)).alias("present"), F.count_if(checked_in(att)).alias("came"))
+
+
 def room_occupancy(rooms: DataFrame, children: DataFrame, attendance: DataFrame,
                    rota: DataFrame, now: _dt.datetime) -> DataFrame:
     """Per room: children present now and rota rows on the current shifts."""

@@ -97,12 +97,15 @@ def daily_site_report(spark: SparkSession, path: str, start: _dt.date = ROTA_STA
     children, rooms, attendance = db["children"], db["rooms"], db["attendance"]
     days = d.days_between(start, end)
     summary = att.attendance_summary(children, rooms, attendance, days)
-    short = rota.ratio_compliance(rooms, children, attendance, db["rota_entries"], start, end) \
+    # One pass over the register gives both per-room counts of each day.
+    per_room = att.room_day_counts(children, attendance, start, end)
+    load = rota.load_from_counts(rooms, per_room.select("room_id", "date",
+                                                        F.col("present").alias("n")), start, end)
+    short = rota.ratio_from_load(load, db["rota_entries"], start, end) \
         .where("room_short").select("site_id", "date", "room_id").distinct() \
         .groupBy("site_id", "date").agg(F.count(F.lit(1)).alias("rooms_short"))
-    came = att.present_by_room(children, attendance, start, end, att.checked_in)
-    over = came.join(rooms.select(F.col("id").alias("room_id"), "site_id", "max_capacity"),
-                     "room_id").where(F.col("n") > F.col("max_capacity")) \
+    over = per_room.join(rooms.select(F.col("id").alias("room_id"), "site_id", "max_capacity"),
+                         "room_id").where(F.col("came") > F.col("max_capacity")) \
         .groupBy("site_id", "date").agg(F.count(F.lit(1)).alias("rooms_over"))
     out = summary.join(short, ["site_id", "date"], "left").join(over, ["site_id", "date"], "left")
     return out.select("site_id", "date", F.col("total").alias("children_total"),
