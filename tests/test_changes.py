@@ -122,3 +122,17 @@ def test_check_in_and_out(spark):
     assert ins.tables["attendance"].where("child_id = 1").first()["id"] == 1
     outs = ch.check_out(ins.tables["attendance"], events)
     assert [r["child_id"] for r in outs.result.collect()] == []
+
+
+def test_resolve_room_ids(spark):
+    from nestwise.operators import upkeep
+    rooms = spark.createDataFrame([(1, 0, "Toddlers", 20, None), (2, 0, "Toddlers", 20, None),
+                                   (3, 0, "Babies", 12, None), (4, 1, "Babies", 12, None)],
+                                  SCHEMAS["rooms"])
+    rows = spark.createDataFrame([(10, 0, "Toddlers"), (11, 0, "Babies"), (12, 0, "babies"),
+                                  (13, 1, "Babies"), (14, 2, "Babies")],
+                                 "child_id long, site_id long, room_name string")
+    got = {r["child_id"]: (r["room_id"], r["ambiguous"])
+           for r in upkeep.resolve_room_ids(rows, rooms).collect()}
+    assert got == {10: (None, True), 11: (3, False), 12: (None, False), 13: (4, False),
+                   14: (None, False)}

@@ -38,3 +38,18 @@ def test_row_number_within_spans_buckets(spark):
     for g in (1, 2):
         ordered = sorted(i for i, gg in rows if gg == g)
         assert [got[i] for i in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_prefix_sum_without_groups(spark):
+    from pyspark.sql import functions as F
+
+    from nestwise.functions.windows import prefix_sum_within
+    rng = random.Random(5)
+    rows = [(k, rng.randint(0, 4)) for k in rng.sample(range(1, 100000), 200)]
+    df = spark.createDataFrame(rows, "k long, n int")
+    got = {r["k"]: r["s"] for r in prefix_sum_within(df, [], "k", F.col("n"), "s",
+                                                     inclusive=False, bucket_width=128).collect()}
+    total = 0
+    for k, n in sorted(rows):
+        assert got[k] == total
+        total += n
