@@ -20,6 +20,8 @@ def _inputs(spark, path):
 
 
 def capacity_at_start(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per placement request: occupants after admitting the child, leavers by the
+    start date, the effective count and whether the room blocks it."""
     req, rooms, children = _inputs(spark, path)
     return cap.capacity_at_start(req, rooms, children, as_of).select(
         "request_id", "room_id", "after", "leavers", "effective", "blocked")
@@ -33,6 +35,8 @@ def _shared_capacity(spark, path, as_of):
 
 
 def next_available(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """For blocked placements: the first occupant leave date after ``coalesce(start_date,
+    as_of)`` (the request's own child included)."""
     c, occ, _ = _shared_capacity(spark, path, as_of)
     return cap.next_available_from(c, occ, as_of)
 
@@ -45,21 +49,27 @@ def _reason(rows: DataFrame) -> DataFrame:
 
 
 def future_conflicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Every conflicting (placement, mover) pair, with mover names."""
     c, occ, rooms = _shared_capacity(spark, path, as_of)
     return _reason(cap.conflict_rows(c, occ, rooms, as_of))
 
 
 def cumulative_conflicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Every conflicting (placement, mover) pair, with mover names."""
     c, occ, rooms = _shared_capacity(spark, path, as_of)
     return cap.conflict_rows(c, occ, rooms, as_of, cumulative=True).select(
         "request_id", "room_id", "mover_child_id", "move_date", "projected")
 
 
 def placement_verdicts(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """ineligible, blocked, warning or ok per request, with the next available date
+    (blocked) and the earliest conflict (warning)."""
     req, rooms, children = _inputs(spark, path)
     return cap.placement_verdicts(req, rooms, children, as_of)
 
 
 def waitlist_allocation(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Requests of each room compete in arrival order: one is accepted when its effective
+    occupancy plus the places already taken fits."""
     req, rooms, children = _inputs(spark, path)
     return cap.waitlist_allocation(req, rooms, children, as_of)

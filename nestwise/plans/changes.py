@@ -35,6 +35,8 @@ def write_change(spark: SparkSession, change: ch.Change, path: str, out: str | N
 
 def add_children(spark: SparkSession, path: str, out: str | None = None,
                  now: _dt.datetime | None = None) -> DataFrame:
+    """Insert children from saved 'add' forms whose id is new (highest seq per id), split
+    into child, contact, pickup and schedule rows."""
     db = load_tables(spark, path)
     change = ch.add_children(db, db["child_records"], now or _now())
     write_change(spark, change, path, out, "add_children")
@@ -42,6 +44,7 @@ def add_children(spark: SparkSession, path: str, out: str | None = None,
 
 
 def update_children(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply saved 'update' forms of existing children (highest seq per id)."""
     db = load_tables(spark, path)
     change = ch.update_children(db, db["child_records"])
     write_change(spark, change, path, out, "update_children")
@@ -66,6 +69,8 @@ def screen_admissions(spark: SparkSession, path: str, as_of: _dt.date = AS_OF,
 
 def admissions_intake(spark: SparkSession, path: str, as_of: _dt.date = AS_OF,
                       out: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
+    """Screen every form against the input snapshot, then apply accepted adds and updates as
+    if one by one in seq order."""
     db = load_tables(spark, path)
     change = ch.admissions_intake(db, db["child_records"], as_of, now or _now())
     write_change(spark, change, path, out, "admissions_intake")
@@ -73,6 +78,8 @@ def admissions_intake(spark: SparkSession, path: str, as_of: _dt.date = AS_OF,
 
 
 def check_in(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Upsert check-ins on (child_id, date): the in-time becomes the latest (highest seq)
+    check-in; an existing row keeps its id and out-time."""
     db = load_tables(spark, path)
     change = ch.check_in(db["attendance"], db["checkin_events"], db["children"])
     write_change(spark, change, path, out, "check_in")
@@ -80,6 +87,8 @@ def check_in(spark: SparkSession, path: str, out: str | None = None) -> DataFram
 
 
 def check_out(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Set the out-time of existing rows to the latest (highest seq) check-out of that
+    child-day; days without a row change nothing."""
     db = load_tables(spark, path)
     change = ch.check_out(db["attendance"], db["checkin_events"])
     write_change(spark, change, path, out, "check_out")

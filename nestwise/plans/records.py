@@ -16,11 +16,14 @@ def list_rooms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_children(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Active children with their room name (NULL if none) and short age label."""
     db = load_tables(spark, path)
     return rec.list_children(db["children"], db["rooms"], as_of)
 
 
 def child_profiles(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Every child (or those whose ``id`` is in ``ids``), active or not, with room, long age
+    label and lists."""
     db = load_tables(spark, path)
     return rec.child_profiles(db["children"], db["rooms"], db["emergency_contacts"],
                               db["authorised_pickups"], db["child_scheduled_days"], as_of)
@@ -31,6 +34,8 @@ def list_staff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def staff_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Every staff member (or those whose ``id`` is in ``ids``) with their available
+    weekdays ascending."""
     db = load_tables(spark, path)
     return rec.staff_profiles(db["staff"], db["staff_availability"])
 
@@ -46,24 +51,31 @@ def search_staff(spark: SparkSession, path: str, term: str = "ma") -> DataFrame:
 
 
 def children_with_grace(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """list_children with the grace flag, deadline and next room name."""
     db = load_tables(spark, path)
     return rec.children_with_grace(db["children"], db["rooms"], as_of)
 
 
 def primary_contacts(spark: SparkSession, path: str) -> DataFrame:
+    """First priority-1 and first priority-2 contact (smallest id) per child."""
     return rec.primary_contacts(load_tables(spark, path)["emergency_contacts"])
 
 
 def application_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Form prefill per child: name, long-form dob, notes and four contacts and four pickups
+    padded with ''."""
     db = load_tables(spark, path)
     return rec.application_extract(db["children"], db["emergency_contacts"],
                                    db["authorised_pickups"])
 
 
 def vetting_alerts(spark: SparkSession, path: str, now: _dt.datetime = NOW) -> DataFrame:
+    """Per active staff member: whole days left on the background check and an 'expired' /
+    'expiring' alert (within 30 days)."""
     return rec.vetting_alerts(load_tables(spark, path)["staff"], now)
 
 
 def availability_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Seven weekday flags per staff member, Monday first."""
     db = load_tables(spark, path)
     return rec.availability_matrix(db["staff"], db["staff_availability"])
