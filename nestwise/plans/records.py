@@ -12,6 +12,7 @@ from nestwise.sources.tables import load_tables
 
 
 def list_rooms(spark: SparkSession, path: str) -> DataFrame:
+    """Every room with its site, name and capacity, as stored."""
     return rec.list_rooms(load_tables(spark, path)["rooms"])
 
 
@@ -30,6 +31,7 @@ def child_profiles(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> D
 
 
 def list_staff(spark: SparkSession, path: str) -> DataFrame:
+    """Active staff with job title and background-check status and expiry."""
     return rec.list_staff(load_tables(spark, path)["staff"])
 
 
@@ -42,11 +44,13 @@ def staff_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def search_children(spark: SparkSession, path: str, term: str = "an",
                     as_of: _dt.date = AS_OF) -> DataFrame:
+    """Active children whose "first last" name holds the term, ignoring case."""
     db = load_tables(spark, path)
     return rec.search_children(db["children"], db["rooms"], term, as_of)
 
 
 def search_staff(spark: SparkSession, path: str, term: str = "ma") -> DataFrame:
+    """Active staff whose "first last" name holds the term, ignoring case."""
     return rec.search_staff(load_tables(spark, path)["staff"], term)
 
 
