@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestwise.llm.decontaminate import find_benchmark_passages
 from nestwise.llm.line_dedup import dedup_lines
 from nestwise.llm.quality import apply_policy, quality_ledger
+from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
 
 
@@ -27,3 +29,15 @@ def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     verdict of the standard policy."""
     ledger = written(quality_ledger(_table(spark, path, "documents")), "quality-ledger")
     return apply_policy(ledger)
+
+
+def near_duplicate_classes(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, the number of its distinct four-word shingles and the
+    class of documents that links of 85 % Jaccard similarity join it to."""
+    return similar_classes(_table(spark, path, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place there."""
+    return find_benchmark_passages(_table(spark, path, "documents"),
+                                   _table(spark, path, "benchmark"))
