@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from nestwise.llm.line_dedup import dedup_lines
 from nestwise.llm.quality import apply_policy, quality_ledger
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
+from nestwise.llm.token_store import write_tokens
+from nestwise.session import scratch_dir
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -41,3 +45,13 @@ def benchmark_passages(spark: SparkSession, path: str) -> DataFrame:
     """Every benchmark item found in a document, with its place there."""
     return find_benchmark_passages(_table(spark, path, "documents"),
                                    _table(spark, path, "benchmark"))
+
+
+def token_files(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token ids and report, from the files, where each
+    document lies and a checksum of its ids.  ``tokenizers`` is the folder of
+    tokenizer files, by default that in TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    store = write_tokens(_table(spark, path, "documents"), scratch_dir(spark, "llm/token-files"),
+                         f"{folder}/byte_bpe_50k.json")
+    return store.documents()
