@@ -13,6 +13,7 @@ from nestwise.llm.quality import apply_policy, quality_ledger
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
 from nestwise.llm.token_store import write_tokens
+from nestwise.llm.unigram import decode_pieces, encode_pieces
 from nestwise.session import scratch_dir
 
 
@@ -55,3 +56,9 @@ def token_files(spark: SparkSession, path: str, tokenizers: str | None = None) -
     store = write_tokens(_table(spark, path, "documents"), scratch_dir(spark, "llm/token-files"),
                          f"{folder}/byte_bpe_50k.json")
     return store.documents()
+
+
+def piece_round_trip(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as piece ids, and the text that the ids spell."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return decode_pieces(encode_pieces(_table(spark, path, "documents"), model), model)
