@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from nestwise.llm.words import (NOT_SPACE, find_words, mix, pieces, shingle_hashes, span_hashes,
                                 text_bytes)
@@ -119,8 +120,8 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         found = measure_texts(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(found[m], pa.int64()) for m in MEASURES)],
-            ["doc_id", *MEASURES])
+            [batch.column("carried"), *(pa.array(found[m], pa.int64()) for m in MEASURES)],
+            ["carried", *MEASURES])
 
 
 def mask(rules: Iterable[str]) -> int:
@@ -129,15 +130,24 @@ def mask(rules: Iterable[str]) -> int:
     return sum(1 << names.index(rule) for rule in set(rules))
 
 
+def _judged(docs: DataFrame, carried: Column) -> DataFrame:
+    """``carried`` with the measurements and failure bits of each text."""
+    source = docs.select(carried.alias("carried"), F.col("text").cast("string").alias("text"))
+    schema = StructType([source.schema["carried"], *(StructField(m, LongType()) for m in MEASURES)])
+    bits = [F.when(F.expr(test), F.lit(1 << k)).otherwise(0).cast("long")
+            for k, test in enumerate(RULES.values())]
+    return source.mapInArrow(_measure, schema).withColumn("failed_bits", reduce(Column.bitwiseOR, bits))
+
+
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, its measurements and ``failed_bits``,
     the rules it fails (bit k for the k-th rule of ``RULES``)."""
-    schema = "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(_measure, schema)
-    bits = [F.when(F.expr(test), F.lit(1 << k)).otherwise(0).cast("long")
-            for k, test in enumerate(RULES.values())]
-    return measured.withColumn("failed_bits", reduce(Column.bitwiseOR, bits))
+    return _judged(docs, F.col("doc_id").cast("long")).withColumnRenamed("carried", "doc_id")
+
+
+def passing(docs: DataFrame, policy: str = "standard") -> DataFrame:
+    """The rows of ``docs`` that a policy keeps, in one pass over the texts."""
+    return apply_policy(_judged(docs, F.struct("*")), policy).where("kept").select("carried.*")
 
 
 def apply_policy(ledger: DataFrame, policy: str = "standard") -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestwise.llm.decontaminate import find_benchmark_passages
+from nestwise.llm.licenses import license_scan
 from nestwise.llm.line_dedup import dedup_lines
+from nestwise.llm.main_text import extract_main_text
 from nestwise.llm.quality import apply_policy, quality_ledger
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
+from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
+from nestwise.llm.toxicity import toxicity_scores
 from nestwise.llm.unigram import decode_pieces, encode_pieces
 from nestwise.session import scratch_dir
 
@@ -29,6 +33,21 @@ def shared_line_removal(spark: SparkSession, path: str) -> DataFrame:
                           F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
 
 
+def toxicity(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, how likely it is toxic.  A third of the documents, by the
+    checksum of their ids, is held out: their labels are never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scores = toxicity_scores(_table(spark, path, "documents"),
+                             _table(spark, path, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, the licenses that it names or quotes."""
+    return license_scan(_table(spark, path, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """Per document, its quality measurements, the rules it fails and the
     verdict of the standard policy."""
@@ -48,6 +67,18 @@ def benchmark_passages(spark: SparkSession, path: str) -> DataFrame:
                                    _table(spark, path, "benchmark"))
 
 
+def private_data_surrogates(spark: SparkSession, path: str,
+                            secret: str = "change me") -> DataFrame:
+    """Every document's text with its personal data replaced by surrogates.
+    Pass a ``secret`` of your own: whoever knows it can test guesses."""
+    return replace_private(_table(spark, path, "documents").select("doc_id", "text"), secret)
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, path, "pages"))
+
+
 def token_files(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as token ids and report, from the files, where each
     document lies and a checksum of its ids.  ``tokenizers`` is the folder of
