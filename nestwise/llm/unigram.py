@@ -47,23 +47,30 @@ class DoubleArrayTrie:
                     children.append({})
                 node = children[node][byte]
             ends[node] = value
-        places, used, free = [0] * len(children), bytearray(b"\x01"), 1
+        # No child lies in the first 256 cells, so that any later one can hold any byte.
+        places, used = [0] * len(children), bytearray(b"\x01" * 256)
         base_at = [0] * len(children)
-        for node, kids in enumerate(children):
+        tried = dict.fromkeys(range(257), 256)
+        # Nodes with many children need room; the others fit into the gaps.
+        for node in sorted(range(len(children)), key=lambda n: -len(children[n])):
+            kids = children[node]
             if not kids:
-                continue
-            while free < len(used) and used[free]:
-                free += 1
-            base = max(free - min(kids), 0)
-            used.extend(bytes(max(0, base + 1024 - len(used))))
-            while any(used[base + byte] for byte in kids):
-                base += 1
-                if base + 256 > len(used):
-                    used.extend(bytes(1024))
+                break
+            # Cells that failed nodes with as many children rarely fit this one.
+            low, cell = min(kids), tried[len(kids)]
+            while True:
+                if cell + 512 > len(used):
+                    used.extend(bytes(4096))
+                cell = used.find(0, cell)
+                base = cell - low
+                if not any(used[base + byte] for byte in kids):
+                    break
+                cell += 1
             base_at[node] = base
             for byte, kid in kids.items():
                 used[base + byte] = 1
                 places[kid] = base + byte
+            tried[len(kids)] = cell
         size = len(used) + 256
         self.base = np.zeros(size, np.int64)
         self.check = np.full(size, -1, np.int64)
