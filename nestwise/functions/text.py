@@ -31,8 +31,10 @@ def contains_ci(haystack: Column, term: str) -> Column:
 
 
 def fold_case(x) -> Column:
-    """Unicode case folding: upper then lower maps e.g. 'ß' to 'ss'."""
-    return F.lower(F.upper(_c(x)))
+    """Unicode case folding: upper then lower maps e.g. 'ß' to 'ss'.  A
+    dotless 'ı' folds to itself, so it sits out the detour over 'I'."""
+    aside = F.translate(_c(x), "ı", "\ue000")
+    return F.lower(F.translate(F.upper(aside), "\ue000", "ı"))
 
 
 def squash_spaces(x) -> Column:

@@ -181,7 +181,7 @@ def room_roster(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
 
 
 def room_age_mismatch(rooms: DataFrame, children: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Active children stored in a room other than the one the calendar
+    """Active children stored in a room of another name than the one the calendar
     places them in today by age: (child_id, site_id, room_id, room_name,
     expected_room_id, expected_room_name).  Children the site has no room
     for by age get a NULL expected room."""
@@ -194,5 +194,5 @@ def room_age_mismatch(rooms: DataFrame, children: DataFrame, as_of: _dt.date) ->
         F.col("room_id").alias("expected_room_id"))
     out = kids.join(lookup, ["site_id", "expected_room_name"], "left")
     return out.where(F.col("expected_room_id").isNull() |
-                     (F.col("expected_room_id") != F.col("room_id"))).select(
+                     (F.col("expected_room_name") != F.col("room_name"))).select(
         "child_id", "site_id", "room_id", "room_name", "expected_room_id", "expected_room_name")

@@ -39,6 +39,9 @@ def shared(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_HOUR_MICROS = 3_600_000_000
+
+
 def placements(assigned: DataFrame, rooms: DataFrame) -> DataFrame:
     """Assigned requests whose intake room exists, with the room's capacity."""
     room = rooms.select(F.col("id").alias("room_id"), "max_capacity")
@@ -61,7 +64,11 @@ def _with_self(pl: DataFrame, occ: DataFrame) -> DataFrame:
     room, with that child's projection date."""
     own = occ.select(F.col("child_id").alias("_own_child"), F.col("room_id").alias("_own_room"),
                      F.col("proj_date").alias("own_proj_date"))
-    j = pl.join(own, pl["child_id"] == own["_own_child"], "left")
+    # Most requests name no child; only the others are joined, so that NULL
+    # does not become one huge key.
+    named = pl.where(F.col("child_id").isNotNull())
+    j = named.join(own, named["child_id"] == own["_own_child"], "left").unionByName(
+        pl.where(F.col("child_id").isNull()), allowMissingColumns=True)
     is_self = F.coalesce(F.col("_own_room") == F.col("room_id"), F.lit(False))
     return j.withColumn("self_occupant", is_self) \
         .withColumn("own_proj_date", F.when(is_self, F.col("own_proj_date"))) \
@@ -256,7 +263,8 @@ def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFra
     cap = capacity_at_start(requests, rooms, children, as_of).select(
         "request_id", "room_id", "requested_at", "effective", "max_capacity")
     ranked = row_number_within(cap.withColumn("_t", F.unix_micros("requested_at")), ["room_id"],
-                               "_t", "position", ties=["request_id"]).drop("_t")
+                               "_t", "position", bucket_width=_HOUR_MICROS,
+                               ties=["request_id"]).drop("_t")
     ranked = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
 
     # Each function is defined inside so that it is shipped to the Python

@@ -15,6 +15,7 @@ DataFrame with the rule it broke, and none of its rows are written.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,17 +56,18 @@ def next_id_base(table: DataFrame) -> Column:
 
 
 def with_new_ids(rows: DataFrame, table: DataFrame, order_col: str, pos_col: str | None,
-                 count_col: str | None = None) -> DataFrame:
+                 count_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Give each new row an id above the table's maximum.
 
-    Without ``pos_col`` every row takes the next id in ``order_col`` order.
+    Without ``pos_col`` every row takes the next id in the order of
+    ``order_col`` and then ``ties``.
     With it, rows are items of a parent keyed by ``order_col``: the parent's
     ``count_col`` items are numbered after those of earlier parents, item
     ``pos_col`` (0-based) taking the ``pos``-th of them.
     """
     base = next_id_base(table)
     if pos_col is None:
-        numbered = prefix_sum_within(rows, [], order_col, F.lit(1), "_k", inclusive=True)
+        numbered = prefix_sum_within(rows, [], order_col, F.lit(1), "_k", inclusive=True, ties=ties)
         return numbered.withColumn("id", base + F.col("_k")).drop("_k")
     parents = rows.select(order_col, count_col).distinct()
     offs = prefix_sum_within(parents, [], order_col, F.col(count_col), "_start", inclusive=False)
@@ -413,9 +415,8 @@ def check_in(attendance: DataFrame, events: DataFrame, children: DataFrame) -> C
         F.col("_in").isNotNull().alias("_touched"))
     new = j.where(F.col("id").isNull()).select(
         F.col("_site").alias("site_id"), "child_id", "date", F.col("_in").alias("checked_in_at"),
-        F.lit(None).cast("timestamp").alias("checked_out_at"),
-        (F.col("child_id") * 100000 + F.unix_date("date")).alias("_ord"))
-    new = with_new_ids(new, attendance, "_ord", None).drop("_ord") \
+        F.lit(None).cast("timestamp").alias("checked_out_at"))
+    new = with_new_ids(new, attendance, "child_id", None, ties=["date"]) \
         .withColumn("_touched", F.lit(True))
     table = kept.unionByName(new.select(*kept.columns))
     result = table.where("_touched").select("child_id", "date", "checked_in_at", "checked_out_at")

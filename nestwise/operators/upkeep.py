@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.functions import rules as r
@@ -86,6 +86,12 @@ def backfill_schedules(children: DataFrame) -> DataFrame:
     return numbered.select(F.col("id").alias("child_id"), F.explode(days).alias("day_of_week"))
 
 
+def _padded(number: str, width: int) -> Column:
+    """At least ``width`` digits; longer numbers stay whole."""
+    digits = F.col(number).cast("string")
+    return F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+
+
 def backfill_contacts(children: DataFrame) -> DataFrame:
     """Placeholder parent contact and pickup per child and a grandparent
     contact for even ids, with phones numbered per site."""
@@ -98,12 +104,12 @@ def backfill_contacts(children: DataFrame) -> DataFrame:
     rows = F.array(
         F.struct(F.lit("contact").alias("kind"), parent.alias("name"),
                  F.lit("Parent").alias("relationship"),
-                 F.concat(F.lit("077"), F.lpad(F.col("r").cast("string"), 8, "0")).alias("phone"),
+                 F.concat(F.lit("077"), _padded("r", 8)).alias("phone"),
                  F.lit(1).alias("priority")),
         F.struct(F.lit("contact").alias("kind"),
                  F.concat(F.lit("Grandparent "), F.col("last_name")).alias("name"),
                  F.lit("Grandparent").alias("relationship"),
-                 F.concat(F.lit("028 9"), F.lpad(F.col("e").cast("string"), 7, "0")).alias("phone"),
+                 F.concat(F.lit("028 9"), _padded("e", 7)).alias("phone"),
                  F.lit(2).alias("priority")),
         F.struct(F.lit("pickup").alias("kind"), parent.alias("name"),
                  F.lit(None).cast("string").alias("relationship"),

@@ -1,9 +1,5 @@
 -- Check-ins per site in fifteen-minute windows of event time.
-WITH ev AS (
-  SELECT seq, first.site_id AS site_id, first.child_id AS child_id, first.kind AS kind, first.ts AS ts
-  FROM (SELECT seq, min({'received_at': received_at, 'ts': ts, 'site_id': site_id, 'child_id': child_id, 'kind': kind}) AS first
-        FROM checkin_events GROUP BY seq))
 SELECT site_id, make_timestamptz(epoch_us(ts) // 900000000 * 900000000) AS window_start,
   make_timestamptz(epoch_us(ts) // 900000000 * 900000000 + 900000000) AS window_end,
   count(DISTINCT seq) AS arrivals, count(DISTINCT child_id) AS children
-FROM ev WHERE kind = 'in' GROUP BY 1, 2, 3
+FROM checkin_events WHERE kind = 'in' AND ts IS NOT NULL GROUP BY 1, 2, 3

@@ -9,6 +9,7 @@ written beside the version with the rule or reason they broke.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from nestwise.operators import changes as ch
 from nestwise.plans import AS_OF
 from nestwise.session import scratch_dir
+from nestwise.sources.schema import SCHEMAS
 from nestwise.sources.tables import load_tables, write_snapshot
 
 
@@ -29,7 +31,8 @@ def write_change(spark: SparkSession, change: ch.Change, path: str, out: str | N
     out = out or scratch_dir(spark, job)
     manifest = write_snapshot(spark, change.tables, out, base=path)
     if change.rejects is not None:
-        change.rejects.write.mode("overwrite").parquet(f"{out}/_rejects/{job}")
+        # One folder per batch: an earlier batch's rejects stay.
+        change.rejects.write.parquet(f"{out}/_rejects/{job}/{uuid.uuid4().hex}")
     return manifest
 
 
@@ -93,3 +96,54 @@ def check_out(spark: SparkSession, path: str, out: str | None = None) -> DataFra
     change = ch.check_out(db["attendance"], db["checkin_events"])
     write_change(spark, change, path, out, "check_out")
     return change.result
+
+
+def add_staff(spark: SparkSession, path: str, forms: DataFrame, out: str | None = None,
+              now: _dt.datetime | None = None) -> DataFrame:
+    """Insert staff members from staff forms, with their available weekdays."""
+    change = ch.add_staff(load_tables(spark, path), forms, now or _now())
+    write_change(spark, change, path, out, "add_staff")
+    return change.result
+
+
+def update_staff(spark: SparkSession, path: str, forms: DataFrame,
+                 out: str | None = None) -> DataFrame:
+    """Overwrite the editable fields of existing staff from staff forms."""
+    change = ch.update_staff(load_tables(spark, path), forms)
+    write_change(spark, change, path, out, "update_staff")
+    return change.result
+
+
+def _replace(spark: SparkSession, path: str, out: str | None, job: str, name: str,
+             table: DataFrame) -> DataFrame:
+    """Save one changed table as a new version and read it back."""
+    manifest = write_change(spark, ch.Change({name: table}, None, table), path, out, job)
+    return spark.read.schema(SCHEMAS[name]).parquet(manifest[name])
+
+
+def deactivate(spark: SparkSession, path: str, name: str, ids: DataFrame,
+               out: str | None = None) -> DataFrame:
+    """Mark children or staff (``name`` is the table) with the given ids as
+    left; returns the changed table."""
+    table = ch.deactivate(load_tables(spark, path)[name], ids)
+    return _replace(spark, path, out, f"deactivate_{name}", name, table)
+
+
+def move_to_room(spark: SparkSession, path: str, moves: DataFrame,
+                 out: str | None = None) -> DataFrame:
+    """Move children to other rooms; returns the changed children table."""
+    table = ch.move_to_room(load_tables(spark, path)["children"], moves)
+    return _replace(spark, path, out, "move_to_room", "children", table)
+
+
+def change_rota(spark: SparkSession, path: str, assignments: DataFrame | None = None,
+                removals: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Apply assignments as upserts, then removals by id; returns the changed
+    rota table."""
+    db = load_tables(spark, path)
+    rota = db["rota_entries"]
+    if assignments is not None:
+        rota = ch.assign_rota(rota, db["rooms"], assignments)
+    if removals is not None:
+        rota = ch.unassign_rota(rota, removals)
+    return _replace(spark, path, out, "change_rota", "rota_entries", rota)

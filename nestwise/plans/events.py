@@ -45,8 +45,7 @@ def arrivals_per_window(spark: SparkSession, path: str, out: str | None = None)
     """Check-ins per site in fifteen-minute windows of event time, counted from the
     stream."""
     out = out or scratch_dir(spark, "arrivals_per_window")
-    jobs.run_stream(spark, _source(spark, path), out)
-    return jobs.arrivals_result(spark, out)
+    return jobs.arrivals_stream(spark, _source(spark, path), out)
 
 
 def checkin_stream_to_attendance(spark: SparkSession, path: str,

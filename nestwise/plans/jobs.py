@@ -8,8 +8,8 @@ wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +34,17 @@ def snapshot_ingest(spark: SparkSession, path: str, out: str | None = None) -> D
     write the rest, unchanged, as a new complete snapshot version."""
     out = out or scratch_dir(spark, "snapshot_ingest")
     db = load_tables(spark, path)
-    version = f"{out}/_staging"
+    version = f"{out}/versions/{uuid.uuid4().hex}"
     counts = []
     for name in SNAPSHOT_TABLES:
-        # Each table is flagged once (its repeated-id check is a shuffle) and
-        # kept for the good-row write, the quarantine write and the counts;
-        # a lost executor's share is recomputed from the scan.
-        flagged = upkeep.quarantine(db[name], name).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(flagged.where(F.col("_rule").isNull()).drop("_rule"),
-                        f"{version}/{name}", name)
-            flagged.where(F.col("_rule").isNotNull()).write.mode("overwrite") \
-                .parquet(f"{out}/_quarantine/{name}")
-            row = flagged.agg(F.count(F.lit(1)).alias("rows_in"),
-                              F.count_if(F.col("_rule").isNotNull()).alias("rows_bad")).first()
-        finally:
-            flagged.unpersist()
-        counts.append((name, row["rows_in"], row["rows_bad"], row["rows_in"] - row["rows_bad"]))
+        flagged = upkeep.quarantine(db[name], name)
+        bad = F.col("_rule").isNotNull()
+        write_table(flagged.where(~bad).drop("_rule"), f"{version}/{name}", name)
+        flagged.where(bad).write.parquet(f"{version}/_quarantine/{name}")
+        # Parquet keeps row counts in its footers, so counting reads no rows.
+        rows_in = db[name].count()
+        rows_bad = spark.read.schema(flagged.schema).parquet(f"{version}/_quarantine/{name}").count()
+        counts.append((name, rows_in, rows_bad, rows_in - rows_bad))
     publish_version(spark, f"{out}/snapshot",
                     {name: f"{version}/{name}" for name in SNAPSHOT_TABLES})
     report = spark.createDataFrame(

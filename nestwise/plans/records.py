@@ -22,12 +22,13 @@ def list_children(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> Da
     return rec.list_children(db["children"], db["rooms"], as_of)
 
 
-def child_profiles(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+def child_profiles(spark: SparkSession, path: str, as_of: _dt.date = AS_OF,
+                   ids: DataFrame | None = None) -> DataFrame:
     """Every child (or those whose ``id`` is in ``ids``), active or not, with room, long age
     label and lists."""
     db = load_tables(spark, path)
     return rec.child_profiles(db["children"], db["rooms"], db["emergency_contacts"],
-                              db["authorised_pickups"], db["child_scheduled_days"], as_of)
+                              db["authorised_pickups"], db["child_scheduled_days"], as_of, ids)
 
 
 def list_staff(spark: SparkSession, path: str) -> DataFrame:
@@ -35,11 +36,11 @@ def list_staff(spark: SparkSession, path: str) -> DataFrame:
     return rec.list_staff(load_tables(spark, path)["staff"])
 
 
-def staff_profiles(spark: SparkSession, path: str) -> DataFrame:
+def staff_profiles(spark: SparkSession, path: str, ids: DataFrame | None = None) -> DataFrame:
     """Every staff member (or those whose ``id`` is in ``ids``) with their available
     weekdays ascending."""
     db = load_tables(spark, path)
-    return rec.staff_profiles(db["staff"], db["staff_availability"])
+    return rec.staff_profiles(db["staff"], db["staff_availability"], ids)
 
 
 def search_children(spark: SparkSession, path: str, term: str = "an",

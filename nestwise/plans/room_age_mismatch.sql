@@ -8,4 +8,4 @@ WITH k AS (
   FROM children c JOIN rooms r ON r.id = c.room_id WHERE c.is_active),
 e AS (SELECT k.*, (SELECT max(x.id) FROM rooms x WHERE x.site_id = k.site_id AND x.name = k.expected_room_name) AS expected_room_id FROM k)
 SELECT id AS child_id, site_id, room_id, room_name, expected_room_id, expected_room_name
-FROM e WHERE expected_room_id IS NULL OR expected_room_id <> room_id
+FROM e WHERE expected_room_id IS NULL OR expected_room_name <> room_name

@@ -27,11 +27,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 class Snapshot(Mapping):
     """Lazily read tables of one snapshot, by table name.
 
@@ -54,7 +59,7 @@ class Snapshot(Mapping):
         if self.path is None:
             raise KeyError(name)
         for candidate in (f"{self.path}/{name}.parquet", f"{self.path}/{name}"):
-            if _exists(self.spark, candidate):
+            if exists(self.spark, candidate):
                 return candidate
         return f"{self.path}/{name}.parquet"
 
@@ -112,7 +117,7 @@ def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     if not manifest and base is not None:
         previous = load_tables(spark, base)
         manifest = {name: previous.location(name) for name in SCHEMAS
-                    if _exists(spark, previous.location(name))}
+                    if exists(spark, previous.location(name))}
     for name, df in tables.items():
         location = f"{root}/{version}/{name}"
         write_table(df, location, name)
@@ -138,12 +143,12 @@ def publish_version(spark: SparkSession, root: str, locations: Mapping[str, str]
 def current_manifest(spark: SparkSession, root: str) -> dict[str, str] | None:
     """Table locations of the latest complete version under ``root``."""
     folder = f"{root}/_manifests"
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return None
     fs, p = _fs(spark, folder)
     names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
     for name in reversed(names):
-        if _exists(spark, f"{folder}/{name}/_SUCCESS"):
+        if exists(spark, f"{folder}/{name}/_SUCCESS"):
             rows = spark.read.schema("table string, location string") \
                 .json(f"{folder}/{name}").collect()
             return {row["table"]: row["location"] for row in rows}

@@ -97,18 +97,26 @@ def late_event_report(events: DataFrame, late_seconds: int = 3600) -> DataFrame:
         F.max("_delay").cast("long").alias("max_delay_seconds"))
 
 
-def arrivals_per_window(events: DataFrame, minutes: int = 15) -> DataFrame:
-    """Check-ins per site in fixed windows of event time aligned to UTC
-    midnight: distinct events and distinct children."""
-    ins = distinct_events(events).where(F.col("kind") == "in")
-    w = F.window("ts", f"{minutes} minutes")
-    return ins.groupBy("site_id", w.alias("w")).agg(
+def arrival_keys(events: DataFrame, minutes: int = 15) -> DataFrame:
+    """The distinct (site_id, window, seq, child_id) of check-ins, in fixed
+    windows of event time aligned to UTC midnight."""
+    return events.where(F.col("kind") == "in").select(
+        "site_id", F.window("ts", f"{minutes} minutes").alias("w"), "seq", "child_id").distinct()
+
+
+def count_arrivals(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("site_id", "w").agg(
         F.count_distinct("seq").alias("arrivals"),
         F.count_distinct("child_id").alias("children")).select(
         "site_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "arrivals", "children")
 
 
+def arrivals_per_window(events: DataFrame, minutes: int = 15) -> DataFrame:
+    """Check-ins per site and window: distinct events and distinct children."""
+    return count_arrivals(arrival_keys(events, minutes))
+
+
 def register_event_reconciliation(attendance: DataFrame, events: DataFrame, start: _dt.date,
                                   end: _dt.date) -> DataFrame:
     """Per (child, date) where the stored register and the register rebuilt

@@ -20,12 +20,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestwise.functions import clock
 from nestwise.operators import attendance as att
 from nestwise.sources.schema import SCHEMAS
+from nestwise.sources.tables import exists, is_folder
 from nestwise.streaming import events as ev
 
 SEQ_BUCKET = 1 << 16  # seqs per bucket of the seq index
@@ -40,7 +41,7 @@ def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | N
     reader = spark.readStream.schema(SCHEMAS["checkin_events"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not source.rstrip("/").endswith(".parquet"):
+    if is_folder(spark, source):
         return reader.parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -74,13 +75,23 @@ def winners(partials: DataFrame) -> DataFrame:
                       F.col("_e.received_at").alias("received_at"), "copies", "max_ts")
 
 
+def _process(spark: SparkSession, source: str, out: str,
+             handle: Callable[[DataFrame, int], None], files_per_batch: int | None) -> None:
+    query = (read_event_stream(spark, source, files_per_batch).writeStream
+             .foreachBatch(handle)
+             .option("checkpointLocation", f"{out}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def run_stream(spark: SparkSession, source: str, out: str,
                after_batch: Callable[[SparkSession, DataFrame, int], None] | None = None,
                files_per_batch: int | None = None) -> None:
     """Process all available events (trigger availableNow) and stop."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = batch_partials(batch, batch_id)
-        part.drop("batch_id").repartition("date").write.mode("overwrite").partitionBy("date") \
+        # Each date's rows meet in few files, and a large date is split.
+        part.drop("batch_id").hint("rebalance", "date").write.mode("overwrite").partitionBy("date") \
             .parquet(f"{out}/partials/batch_id={batch_id}")
         # Where each seq's copies landed, by seq bucket, so a later batch finds
         # earlier copies of its seqs by reading only the buckets it touches.
@@ -92,11 +103,7 @@ def run_stream(spark: SparkSession, source: str, out: str,
             after_batch(spark, read_partials(spark, out).where(F.col("batch_id") == batch_id),
                         batch_id)
 
-    query = (read_event_stream(spark, source, files_per_batch).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _process(spark, source, out, handle, files_per_batch)
 
 
 def _as_events(w: DataFrame) -> DataFrame:
@@ -117,21 +124,36 @@ def attendance_from_events_result(spark: SparkSession, out: str) -> DataFrame:
     return ev.attendance_from_events(_as_events(winners(read_partials(spark, out))))
 
 
-def arrivals_result(spark: SparkSession, out: str, minutes: int = 15) -> DataFrame:
-    return ev.arrivals_per_window(_as_events(winners(read_partials(spark, out))), minutes)
+def arrivals_stream(spark: SparkSession, source: str, out: str, minutes: int = 15,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Arrivals per site and window over all events, however they are split
+    into batches.  Every delivered copy counts towards its own window, and
+    a seq or a child counts once per window."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ev.arrival_keys(batch, minutes).write.mode("overwrite") \
+            .parquet(f"{out}/arrivals/batch_id={batch_id}")
+
+    _process(spark, source, out, handle, files_per_batch)
+    return ev.count_arrivals(spark.read.parquet(f"{out}/arrivals"))
 
 
 # ----------------------------------------------------- attendance upkeep
 
 
-def _days_touched(spark: SparkSession, out: str, batch: DataFrame) -> DataFrame:
+def _on(days: list[_dt.date]) -> Column:
+    """Rows of the given dates; known dates prune the folders that are read."""
+    return F.col("date").isin(days)
+
+
+def _days_touched(spark: SparkSession, out: str, batch: DataFrame) -> list[_dt.date]:
     """Dates whose winning events may change with this batch: the dates of
     its copies and of every earlier copy of the same seqs (looked up in the
     seq index; the join on the bucket partition column prunes the folders
     read to the buckets of this batch)."""
     seqs = batch.select("seq", F.floor(F.col("seq") / SEQ_BUCKET).alias("bucket")).distinct()
     index = spark.read.schema(SEQ_INDEX_SCHEMA).parquet(f"{out}/seqs")
-    return index.join(seqs, ["bucket", "seq"], "left_semi").select("date").distinct()
+    found = index.join(seqs, ["bucket", "seq"], "left_semi").select("date").distinct()
+    return [row["date"] for row in found.collect()]
 
 
 def refresh_attendance(spark: SparkSession, base: DataFrame, children: DataFrame, out: str,
@@ -140,11 +162,13 @@ def refresh_attendance(spark: SparkSession, base: DataFrame, children: DataFrame
     those date partitions of ``<out>/attendance``."""
     partials = read_partials(spark, out)
     days = _days_touched(spark, out, batch)
-    on_days = partials.join(days, "date", "left_semi").select("seq").distinct()
-    w = winners(partials.join(on_days, "seq", "left_semi"))
-    w = w.withColumn("date", clock.utc_date("ts")).join(days, "date", "left_semi")
+    on_days = partials.where(_on(days)).select("seq").distinct()
+    # Other copies of those seqs may lie on other dates; only these are read.
+    held = _days_touched(spark, out, on_days)
+    w = winners(partials.where(_on(held)).join(on_days, "seq", "left_semi"))
+    w = w.withColumn("date", clock.utc_date("ts")).where(_on(days))
     folded = ev.fold_days(_as_events(w))
-    stored = base.join(days, "date", "left_semi")
+    stored = base.where(_on(days))
     merged = ev.merge_into_attendance(stored, folded, children)
     (merged.repartitionByRange("date", "site_id", "child_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date")
@@ -155,9 +179,9 @@ def current_attendance(spark: SparkSession, base: DataFrame, out: str) -> DataFr
     """The whole register: refreshed days from ``<out>/attendance``, stored
     rows for the other days."""
     schema = "child_id long, site_id long, checked_in_at timestamp, checked_out_at timestamp, date date"
-    try:
+    if exists(spark, f"{out}/attendance"):
         fresh = spark.read.schema(schema).parquet(f"{out}/attendance")
-    except Exception:
+    else:
         fresh = spark.createDataFrame([], schema)
     untouched = base.join(fresh.select("date").distinct(), "date", "left_anti")
     cols = ["child_id", "date", "site_id", "checked_in_at", "checked_out_at"]

@@ -59,7 +59,9 @@ def test_stream_equals_batch_across_batches_and_restart(spark, data_root):
     assert_same_rows(jobs.event_dedup_result(spark, out), ev.distinct_events(events).toPandas())
     # A restart on the same checkpoint adds nothing.
     jobs.run_stream(spark, folder, out, files_per_batch=2)
-    assert_same_rows(jobs.arrivals_result(spark, out), ev.arrivals_per_window(events).toPandas())
+    arrivals = jobs.arrivals_stream(spark, folder, tempfile.mkdtemp(prefix="stream-"),
+                                    files_per_batch=2)
+    assert_same_rows(arrivals, ev.arrivals_per_window(events).toPandas())
 
 
 def test_register_stream_equals_batch_merge(spark, data_root):
