@@ -28,7 +28,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 #: Kind -> what it looks like.  A match may hold words around the value.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,128}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,128}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
@@ -37,7 +37,10 @@ PATTERNS = {
     "male": rf"(?<!\p{{L}})(?:{_MALE})\.? {_NAME}(?: {_NAME})?",
     "female": rf"(?<!\p{{L}})(?:{_FEMALE})\.? {_NAME}(?: {_NAME})?",
 }
-_ANY = "|".join(PATTERNS.values())
+# Most places in a text are ruled out by one character.
+_ANY = r"(?=[\d(+])(?<!\d)(?:{phone}|{address}|{card})" \
+       r"|(?=[\p{{L}}\p{{N}}._%+-])(?<![\p{{L}}\p{{N}}])(?:{email}|{secret}|{male}|{female})" \
+       .format_map(PATTERNS)
 
 #: Kind -> the value itself within a match, where that is not all of it.
 _VALUES = {
