@@ -7,7 +7,6 @@ import datetime as dt
 import math
 from collections import Counter
 import os
-import tempfile
 
 import pandas as pd
 import pytest
@@ -24,8 +23,6 @@ TABLES = ("rooms", "children", "emergency_contacts", "authorised_pickups", "chil
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, driver_memory="6g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="nestwise-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
