@@ -82,10 +82,10 @@ class CuckooFilter:
         while len(first):
             lower = np.minimum(first, second)
             _, now = np.unique(lower * 65536 + prints, return_index=True)
-            for bucket in (first[now], second[now]):
-                hit = self.table[bucket] == prints[now][:, None]
+            for buckets in (first, second):
+                hit = self.table[buckets[now]] == prints[now][:, None]
                 found = hit.any(axis=1)
-                self.table[bucket[found], hit[found].argmax(axis=1)] = 0
+                self.table[buckets[now[found]], hit[found].argmax(axis=1)] = 0
                 now = now[~found]
             keep = np.ones(len(first), bool)
             keep[np.unique(lower * 65536 + prints, return_index=True)[1]] = False

@@ -50,6 +50,8 @@ NOTICES = (
     ("mpl", "subject to the terms of the mozilla public license"),
 )
 
+#: Diagonals with fewer hits are chance.
+MIN_HITS = 3
 #: Diagonals up to this many words apart belong to one copy.
 MAX_SHIFT = 3
 
@@ -86,7 +88,7 @@ def license_scan(docs: DataFrame, phrases: tuple = PHRASES, notices: tuple = NOT
     diagonals = hits.groupBy(*copy, (F.col("pos") - F.col("at")).alias("start")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered"), F.min("pos").alias("low"),
              F.max("pos").alias("high")) \
-        .where(F.bit_count("covered") * 4 >= F.col("n_pairs"))
+        .where(F.bit_count("covered") >= F.least("n_pairs", F.lit(MIN_HITS)))
     along = Window.partitionBy("doc", "version", "template").orderBy("start")
     apart = F.col("start") - F.lag("start").over(along) > MAX_SHIFT
     whole = F.col("is_phrase") & (F.bit_count("covered") == F.col("n_pairs"))

@@ -140,10 +140,10 @@ def main_text(html: str | None) -> str:
     has_article = any(b.article and not b.beside for b in blocks)
     balance = []
     for b in blocks:
-        content = _IN_ARTICLE if b.article else min(len(b.text) // 10, _IN_ARTICLE)
+        content = _IN_ARTICLE if b.article else min(len(b.text) // 10 + 1, _IN_ARTICLE)
         rest = _BESIDE if b.beside else 0
         if not b.article:
-            rest += has_article * 2 * _OUTSIDE + _LINKS * min(b.links, len(b.text)) // len(b.text) + 3
+            rest += has_article * 2 * _OUTSIDE + _LINKS * min(b.links, len(b.text)) // len(b.text)
         balance.append(content - rest)
     capacity: list[dict[int, int]] = [{} for _ in blocks]
     last: dict[int, int] = {}

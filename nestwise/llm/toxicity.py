@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestwise.llm.storage import written
-from nestwise.llm.words import ALPHANUMERIC, pieces, shingle_hashes, span_hashes, word_hashes
+from nestwise.llm.words import (ALPHANUMERIC, find_words, pieces, shingle_hashes, span_hashes,
+                                text_bytes, word_hashes)
 
 #: Lexicon voters: words and phrases of up to three words, in lower case.
 LEXICONS = {
@@ -37,9 +38,10 @@ LEXICONS = {
     "german": ("abschaum", "arschloch", "dummkopf", "halt die fresse", "schwachkopf", "wichser"),
     "romance": ("connard", "crétin", "estúpido", "imbécil", "imbécile", "idiota", "pendejo", "salope"),
 }
-#: Pattern voters: "repeated" fires on two hits or more, "dense" on one hit or
-#: more per fifty words.
-PATTERNS = ("repeated", "dense")
+#: Pattern voters: "addressed" fires on a hit up to three words after one of
+#: ``ADDRESS``, "exclaimed" on a hit before an exclamation mark.
+PATTERNS = ("addressed", "exclaimed")
+ADDRESS = ("you", "your", "du", "ihr", "tu", "vous", "eres")
 _BITS = len(LEXICONS) + len(PATTERNS)
 
 #: The classifier is fitted on about this many texts.
@@ -62,18 +64,27 @@ def _phrases() -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 def cast_votes(texts: pa.Array) -> np.ndarray:
     """Per text, one bit for each voter that fires."""
-    words, bounds = word_hashes(texts, ALPHANUMERIC)
+    data, rows = text_bytes(texts)
+    starts, ends, bounds = find_words(data, rows, ALPHANUMERIC)
+    words = span_hashes(data, starts, ends)
+    address, _ = word_hashes(pa.array(ADDRESS), ALPHANUMERIC)
     votes = np.zeros(len(texts), np.int64)
-    hits = np.zeros(len(texts), np.int64)
+
+    def fire(row: np.ndarray, voter: np.ndarray | int) -> None:
+        np.bitwise_or.at(votes, row, 1 << voter)
+
     for size, (known, voter) in _phrases().items():
         runs, first = shingle_hashes(words, bounds, size)
         at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
         found = np.flatnonzero(known[at] == runs)
         row = np.searchsorted(first, found, side="right") - 1
-        np.bitwise_or.at(votes, row, 1 << voter[at[found]])
-        np.add.at(hits, row, 1)
-    votes |= (hits >= 2).astype(np.int64) << len(LEXICONS)
-    votes |= ((hits > 0) & (hits * 50 >= np.diff(bounds))).astype(np.int64) << len(LEXICONS) + 1
+        fire(row, voter[at[found]])
+        begin = found - first[row] + bounds[row]
+        for back in (1, 2, 3):
+            before = np.maximum(begin - back, bounds[row])
+            fire(row[np.isin(words[before], address)], len(LEXICONS))
+        after = ends[np.minimum(begin + size, bounds[row + 1]) - 1]
+        fire(row[data[np.minimum(after, len(data) - 1)] == ord("!")], len(LEXICONS) + 1)
     return votes
 
 
