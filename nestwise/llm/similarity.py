@@ -104,6 +104,22 @@ def _sum_rows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (total[ends] - total[starts]).view(np.int64)
 
 
+#: Parity bits per set, in 64-bit columns.  Two sets differ in at least as many
+#: n-grams as their parities differ in bits.
+_PARITY = [f"parity_{k}" for k in range(4)]
+
+
+def _parities(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    bit = np.uint64(1) << (hashes & np.uint64(63))
+    column = hashes >> np.uint64(62)
+    out = []
+    for k in range(len(_PARITY)):
+        total = np.zeros(len(hashes) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.where(column == k, bit, np.uint64(0)), out=total[1:])
+        out.append((total[ends] ^ total[starts]).view(np.int64))
+    return out
+
+
 _SALT_A, _SALT_B = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -123,9 +139,10 @@ def _signatures(size: int, percent: int, sent):
                 [batch.column("doc_id"), pa.array(n, pa.int64()),
                  *(pa.array(_sum_rows(h, starts, e))
                    for e in (ends, starts + length) for h in (a, b)),
+                 *map(pa.array, _parities(a, starts, ends)),
                  pa.ListArray.from_arrays(pa.array(offsets),
                                           pa.array(tokens[prefixes].view(np.int64)))],
-                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", "prefix"])
+                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", *_PARITY, "prefix"])
     return sign
 
 
@@ -176,7 +193,7 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     signed = written(docs.mapInArrow(
         _signatures(size, percent, sent),
         "doc_id long, n long, set_a long, set_b long, prefix_a long, prefix_b long, "
-        "prefix array<long>"), "similarity-signatures")
+        + "".join(f"{p} long, " for p in _PARITY) + "prefix array<long>"), "similarity-signatures")
 
     # One text per distinct set, one group per distinct prefix and size.
     known = signed.where("n > 0 AND doc_id IS NOT NULL")
@@ -186,10 +203,11 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     groups = texts.groupBy(*keys).agg(F.min("text").alias("group"), F.count("*").alias("members"))
     members = written(texts.select(*keys, "text").join(groups, keys)
                       .select("text", "group", "members", "n"), "similarity-members")
-    leaders = members.where("text = group").select("group", "n")
+    leaders = members.where("text = group").select("group", "n", "members")
     posts = written(
-        known.select(F.col("doc_id").alias("group"), "n", "prefix").join(leaders, ["group", "n"])
-        .dropDuplicates(["group", "n"]).select("group", "n", F.posexplode("prefix")
+        known.select(F.col("doc_id").alias("group"), "n", *_PARITY, "prefix")
+        .join(leaders, ["group", "n"]).dropDuplicates(["group", "n"])
+        .select("group", "n", "members", *_PARITY, F.posexplode("prefix")
                                                .alias("pos", "gram")), "similarity-posts")
 
     # First round: one partner per shared n-gram and per group.
@@ -202,7 +220,7 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         .unionByName(members.where("group < text").select(F.col("group").alias("a"),
                                                           F.col("text").alias("b")))
         .distinct(), "similarity-tried")
-    rows = written(signed.drop("prefix")
+    rows = written(signed.drop("prefix", *_PARITY)
                    .join(texts, ["n", "set_a", "set_b", "prefix_a", "prefix_b"], "left")
                    .select("doc_id", "n", "text"), "similarity-rows")
     first = rows.where("doc_id IS NOT NULL").groupBy("doc_id") \
@@ -257,8 +275,12 @@ def _open_groups(posts: DataFrame, percent: int) -> DataFrame:
     # N-grams before the shared one, itself, and those after it bound the overlap.
     most = F.least("x.pos", "y.pos") + F.least(F.col("x.n") - F.col("x.pos"),
                                                F.col("y.n") - F.col("y.pos"))
+    differing = sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in _PARITY)
+    # The parities are one text's, so they speak for groups of one text only.
+    near = (F.col("x.members") > 1) | (F.col("y.members") > 1) \
+        | (differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
     return x.join(y, "gram").where(
-        (F.col("y.in_main") | (F.col("x.group") < F.col("y.group")))
+        near & (F.col("y.in_main") | (F.col("x.group") < F.col("y.group")))
         & ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high"))
             & (F.col("x.low") == F.col("y.low")))
         & (smaller * 100 >= larger * percent)
