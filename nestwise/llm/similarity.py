@@ -120,6 +120,41 @@ def _parities(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
     return out
 
 
+def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Parity bits of each set, at least one bit per n-gram.  Every size is a
+    power of two, so that a larger sketch folds onto a smaller one."""
+    n = np.diff(bounds)
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64))
+    offsets = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(offsets[:-1], n) \
+        + (hashes & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(at, minlength=offsets[-1]).astype(np.uint8) & 1)
+    return pa.Array.from_buffers(pa.binary(), len(n), [
+        None, pa.py_buffer((offsets // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
+def _differing(left: bytes, right: bytes) -> int:
+    """At least how many n-grams are in only one of two sets."""
+    x, y = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    if len(x) < len(y):
+        x, y = y, x
+    while len(x) > len(y):
+        half = len(x) // 2
+        x = x[:half] ^ x[half:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
+def _close_pairs(percent: int):
+    def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.array([_differing(x.as_py(), y.as_py()) for x, y in
+                              zip(batch.column("left"), batch.column("right"))], np.int64)
+            total = batch.column("total").to_numpy()
+            near = least * (100 + percent) <= total * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return close
+
+
 _SALT_A, _SALT_B = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -139,10 +174,11 @@ def _signatures(size: int, percent: int, sent):
                 [batch.column("doc_id"), pa.array(n, pa.int64()),
                  *(pa.array(_sum_rows(h, starts, e))
                    for e in (ends, starts + length) for h in (a, b)),
-                 *map(pa.array, _parities(a, starts, ends)),
+                 *map(pa.array, _parities(a, starts, ends)), _sketches(a, bounds),
                  pa.ListArray.from_arrays(pa.array(offsets),
                                           pa.array(tokens[prefixes].view(np.int64)))],
-                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", *_PARITY, "prefix"])
+                ["doc_id", "n", "set_a", "set_b", "prefix_a", "prefix_b", *_PARITY, "sketch",
+                 "prefix"])
     return sign
 
 
@@ -158,13 +194,24 @@ def _sets(size: int, sent):
 
 
 class _Verifier:
-    """Checks candidate pairs on their whole n-gram sets."""
+    """Checks candidate pairs on their whole n-gram sets.  Sketches of those
+    sets first rule out the pairs that differ too much, so that few sets have
+    to travel."""
 
-    def __init__(self, docs: DataFrame, size: int, percent: int, sent):
+    def __init__(self, docs: DataFrame, signed: DataFrame, size: int, percent: int, sent):
         self.docs, self.size, self.percent, self.sent = docs, size, percent, sent
+        self.sketches = signed.where("n > 0 AND doc_id IS NOT NULL").select("doc_id", "n", "sketch")
+
+    def _close(self, pairs: DataFrame) -> DataFrame:
+        sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self.percent
+        return pairs.join(self.sketches.toDF("b", "size_b", "right"), "b") \
+            .join(self.sketches.toDF("a", "size_a", "left"), "a").where(sizes) \
+            .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), "left", "right") \
+            .mapInArrow(_close_pairs(self.percent), "a long, b long")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
+        pairs = written(self._close(pairs), "similarity-close")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         needed = written(needed, "similarity-needed")
         if needed.count() <= MAX_SENT_IDS:
@@ -193,7 +240,8 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     signed = written(docs.mapInArrow(
         _signatures(size, percent, sent),
         "doc_id long, n long, set_a long, set_b long, prefix_a long, prefix_b long, "
-        + "".join(f"{p} long, " for p in _PARITY) + "prefix array<long>"), "similarity-signatures")
+        + "".join(f"{p} long, " for p in _PARITY) + "sketch binary, prefix array<long>"),
+        "similarity-signatures")
 
     # One text per distinct set, one group per distinct prefix and size.
     known = signed.where("n > 0 AND doc_id IS NOT NULL")
@@ -204,23 +252,22 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     members = written(texts.select(*keys, "text").join(groups, keys)
                       .select("text", "group", "members", "n"), "similarity-members")
     leaders = members.where("text = group").select("group", "n", "members")
-    posts = written(
-        known.select(F.col("doc_id").alias("group"), "n", *_PARITY, "prefix")
-        .join(leaders, ["group", "n"]).dropDuplicates(["group", "n"])
-        .select("group", "n", "members", *_PARITY, F.posexplode("prefix")
-                                               .alias("pos", "gram")), "similarity-posts")
+    led = known.withColumnRenamed("doc_id", "group").join(leaders, ["group", "n"])
+    posts = written(led.select("group", "n", "prefix").dropDuplicates(["group", "n"])
+                    .select("group", "n", F.posexplode("prefix").alias("pos", "gram")),
+                    "similarity-posts")
 
     # First round: one partner per shared n-gram and per group.
     heads = posts.groupBy("gram").agg(F.min("group").alias("head"), F.max("group").alias("last")) \
         .where("head < last")
     shared = written(posts.join(heads.select("gram", "head"), "gram"), "similarity-shared")
-    verifier = _Verifier(docs, size, percent, sent)
+    verifier = _Verifier(docs, signed, size, percent, sent)
     tried = written(
         shared.where("head < group").select(F.col("head").alias("a"), F.col("group").alias("b"))
         .unionByName(members.where("group < text").select(F.col("group").alias("a"),
                                                           F.col("text").alias("b")))
         .distinct(), "similarity-tried")
-    rows = written(signed.drop("prefix", *_PARITY)
+    rows = written(signed.drop("prefix", "sketch", *_PARITY)
                    .join(texts, ["n", "set_a", "set_b", "prefix_a", "prefix_b"], "left")
                    .select("doc_id", "n", "text"), "similarity-rows")
     first = rows.where("doc_id IS NOT NULL").groupBy("doc_id") \
@@ -235,7 +282,9 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     placed = written(placed, "similarity-placed")
     spread = placed.groupBy("group").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high"))
-    pairs = _open_groups(shared.drop("head").join(spread, "group"), percent)
+    traits = led.select("group", "n", "members", *_PARITY).dropDuplicates(["group", "n"]) \
+        .join(spread, "group")
+    pairs = _open_groups(shared.drop("head").join(traits, ["group", "n"]), percent)
     inner = spread.where("low < high").select(F.col("group").alias("left"),
                                               F.col("group").alias("right"))
     parts = placed.select("group", "component").distinct()

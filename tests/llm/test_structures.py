@@ -13,6 +13,7 @@ from nestwise.llm.cuckoo import CuckooFilter
 from nestwise.llm.main_text import main_text
 from nestwise.llm.min_cut import source_side
 from nestwise.llm.perfect_hash import PerfectHash
+from nestwise.llm.similarity import _differing, _sketches
 from nestwise.llm.toxicity import LEXICONS, cast_votes, fit_label_model
 from nestwise.llm.unigram import DoubleArrayTrie
 
@@ -101,3 +102,14 @@ def test_votes_need_whole_words():
     first = next(iter(LEXICONS.values()))[0]
     votes = cast_votes(pa.array([first.upper() + "!", first + "ic", None, "shut up now", "shut"]))
     assert [bool(v) for v in votes] == [True, False, False, True, False]
+
+
+def test_sketches_never_overstate_how_much_sets_differ():
+    rng = np.random.default_rng(4)
+    for left, right in ((10, 10), (300, 260), (65, 2000), (5000, 4990), (0, 70)):
+        common = rng.integers(0, 1 << 63, min(left, right) // 2, np.uint64)
+        sets = [np.concatenate((common, rng.integers(0, 1 << 63, n - len(common), np.uint64)))
+                for n in (left, right)]
+        x, y = _sketches(np.concatenate(sets), np.array([0, left, left + right])).to_pylist()
+        assert _differing(x, x) == 0
+        assert _differing(x, y) == _differing(y, x) <= left + right - 2 * len(common)
