@@ -32,10 +32,15 @@ _UNSEEN = frozenset("audio button canvas datalist head iframe math noscript obje
 _BESIDES = frozenset("aside dialog footer form nav".split())
 _ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 #: Words in class and id that name a part beside the article.
-_PARTS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
-    "popup promo related replies share sidebar signup social sponsor sponsored subscribe".split())
+_TALK = frozenset("comment comments disqus replies".split())
+_PARTS = _TALK | frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer login "
+    "masthead menu modal nav navbar navigation newsletter notice popup promo related share sidebar "
+    "signup social sponsor sponsored subscribe".split())
+#: Next to these a name only mentions such a part: "has-sidebar", "comments-open".
+_STATES = frozenset("closed disabled enabled has layout no open with without".split())
+#: A class or id with one of these, and no part, names the article itself.
+_CONTENTS = frozenset("article content entry main page post story".split())
 #: An opening tag closes an open element of these kinds.
 _CLOSES = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dt",
            "option": "option"}
@@ -46,14 +51,32 @@ _ENDS_P = frozenset("address article aside blockquote details div dl fieldset fi
 #: of parting neighbours and siblings.
 _IN_ARTICLE, _BESIDE, _OUTSIDE, _LINKS = 24, 400, 12, 10
 _NEIGHBOURS, _SIBLINGS = 4, 2
+#: Costs of keeping what class and id call a part beside the article, if all
+#: other text lies outside it.  The more text it holds, the less likely it is
+#: such a part.  Comments are often longer than the article.
+_MENTIONED, _NAMED, _NAMED_TALK = 16, 120, 4000
+#: How much more text in an article counts for that.
+_ARTICLE_TEXT = 4
 
 
 class _Block:
-    __slots__ = ("text", "links", "parent", "beside", "article")
+    __slots__ = ("text", "links", "parent", "beside", "article", "mark")
 
-    def __init__(self, text: str, links: int, parent: int, beside: bool, article: bool):
+    def __init__(self, text: str, links: int, parent: int, beside: bool, article: bool, mark: int):
         self.text, self.links, self.parent = text, links, parent
-        self.beside, self.article = beside, article
+        self.beside, self.article, self.mark = beside, article, mark
+
+
+def _name_cost(names: str) -> int:
+    """What the words of a class and id say against an element."""
+    tokens = [set(re.findall("[a-z]+", token)) for token in names.split()]
+    parts = [words for words in tokens if words & _PARTS]
+    if not parts:
+        return 0
+    named = [words for words in parts if not words & _STATES]
+    if not named or any(words & _CONTENTS and not words & _PARTS for words in tokens):
+        return _MENTIONED
+    return _NAMED_TALK if any(words & _TALK for words in named) else _NAMED
 
 
 class _BlockReader(HTMLParser):
@@ -62,7 +85,10 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
-        self.open: list[tuple[str, str, int]] = []
+        self.open: list[tuple[str, str, int, int]] = []
+        #: Elements whose class or id speaks against them: the cost, and the
+        #: next such element around it.  The first stands for the page.
+        self.marks: list[tuple[int, int]] = [(0, 0)]
         self.depth: Counter[str] = Counter()
         self.parts: list[str] = []
         self.links = 0
@@ -71,18 +97,19 @@ class _BlockReader(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            parent = next((n for tag, _, n in reversed(self.open) if tag not in _INLINE and tag != "p"), 0)
+            parent = next((n for tag, _, n, _ in reversed(self.open) if tag not in _INLINE and tag != "p"), 0)
             self.blocks.append(_Block(text, self.links, parent, self.depth["#beside"] > 0,
-                                      self.depth["#article"] > 0))
+                                      self.depth["#article"] > 0, self._mark()))
         self.parts, self.links = [], 0
 
-    def _kind(self, tag: str, attrs: list) -> str:
+    def _mark(self) -> int:
+        return self.open[-1][3] if self.open else 0
+
+    def _kind(self, tag: str, named: dict[str, str]) -> str:
         if tag in _UNSEEN:
             return "#unseen"
-        named = {name: (value or "").lower() for name, value in attrs}
-        words = set(re.findall("[a-z]+", f"{named.get('class', '')} {named.get('id', '')}"))
         if tag not in ("html", "body", "main") and (
-                tag in _BESIDES or words & _PARTS or named.get("role") in _ROLES or "hidden" in named
+                tag in _BESIDES or named.get("role") in _ROLES or "hidden" in named
                 or (tag == "header" and not self.depth["#article"])):
             return "#beside"
         return "#article" if tag in ("article", "main") or named.get("role") == "main" else ""
@@ -90,7 +117,7 @@ class _BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         if self.depth[tag]:
             while True:
-                name, kind, _ = self.open.pop()
+                name, kind, _, _ = self.open.pop()
                 self.depth[name] -= 1
                 self.depth[kind] -= 1
                 if name == tag:
@@ -106,9 +133,14 @@ class _BlockReader(HTMLParser):
             if tag in _CLOSES and tag != "p" and self.open and self.open[-1][0] == _CLOSES[tag]:
                 self._close(_CLOSES[tag])
         if tag not in _VOID:
-            kind = self._kind(tag, attrs)
+            named = {name: (value or "").lower() for name, value in attrs}
+            kind, mark = self._kind(tag, named), self._mark()
+            cost = _name_cost(f"{named.get('class', '')} {named.get('id', '')}")
+            if cost and tag not in ("html", "body", "main"):
+                self.marks.append((cost, mark))
+                mark = len(self.marks) - 1
             self.numbers += 1
-            self.open.append((tag, kind, self.numbers))
+            self.open.append((tag, kind, self.numbers, mark))
             self.depth[tag] += 1
             self.depth[kind] += 1
 
@@ -131,17 +163,45 @@ class _BlockReader(HTMLParser):
         self._flush()
 
 
+def _mark_costs(blocks: list[_Block], marks: list[tuple[int, int]]) -> list[int]:
+    """The cost of keeping a block within each marked element: its own or that
+    of an element around it, whichever is higher."""
+    held = [0] * len(marks)
+    for b in blocks:
+        if not b.beside:
+            held[b.mark] += max(len(b.text) - b.links, 0) * (_ARTICLE_TEXT if b.article else 1)
+    part, talk = [False], [False]
+    for cost, around in marks[1:]:
+        part.append(part[around] or cost > _MENTIONED)
+        talk.append(talk[around] or cost == _NAMED_TALK)
+    free = sum(text for text, beside in zip(held, part) if not beside)
+    for k in range(len(marks) - 1, 0, -1):
+        around = marks[k][1]
+        if talk[around] or not talk[k]:
+            held[around] += held[k]
+    # Of several parts, all but the largest have that one as a rival.  Comments
+    # are nobody's rival.
+    rivals = free + max((held[k] for k, (cost, _) in enumerate(marks)
+                         if cost > _MENTIONED and not talk[k]), default=0)
+    costs = [0]
+    for k, (cost, around) in enumerate(marks[1:], 1):
+        outside = rivals if talk[k] else max(rivals - held[k], 0)
+        costs.append(max(costs[around], cost * outside // max(outside + held[k], 1)))
+    return costs
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page."""
     reader = _BlockReader()
     reader.feed(html or "")
     reader.close()
     blocks = reader.blocks
-    has_article = any(b.article and not b.beside for b in blocks)
+    costs = _mark_costs(blocks, reader.marks)
+    has_article = any(b.article and not b.beside and costs[b.mark] < _IN_ARTICLE for b in blocks)
     balance = []
     for b in blocks:
         content = _IN_ARTICLE if b.article else min(len(b.text) // 10 + 1, _IN_ARTICLE)
-        rest = _BESIDE if b.beside else 0
+        rest = _BESIDE if b.beside else costs[b.mark]
         if not b.article:
             rest += has_article * 2 * _OUTSIDE + _LINKS * min(b.links, len(b.text)) // len(b.text)
         balance.append(content - rest)

@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -84,6 +85,23 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert main_text("<p><b>" * 20_000 + "deep").endswith("deep")
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', '<article class="post comments-open">{}</article>',
+    '<div class="sidebar-layout">{}</div>', '<div id="sidebar-wrap"><article>{}</article></div>',
+    '<div class="sidebar"><main>{}</main></div>', '<div class="with-comments"><div>{}</div></div>'])
+def test_wrappers_that_mention_other_parts_keep_their_article(wrapper):
+    article = ["A heading", *["A paragraph of the article, which is long enough to tell. " * 3] * 4, "Yes."]
+    inside = "".join(f"<p>{p}</p>" for p in article)
+    around = """<nav><a href="/">Home</a></nav>{}<div class="sidebar"><p>Other things that we wrote this
+      year, and some more about us.</p></div><div id="comments"><ol><li class="comment">""" \
+        + "<p>I, a reader, say this at great length, as readers do on such pages.</p>" * 30 + "</ol></div>"
+    want = "\n".join(p.strip() for p in article)
+    assert main_text(wrapper.format(inside)) == want
+    assert main_text(around.format(wrapper.format(inside))) == want
+    inner = '<div class="share">Tell your friends</div><section id="comments"><p>' + "I agree. " * 90
+    assert main_text(wrapper.format(inside + inner + "</section>")) == want
+
+
 def test_label_model_joins_correlated_voters():
     rng = np.random.default_rng(3)
     toxic = rng.random(20_000) < 0.2
