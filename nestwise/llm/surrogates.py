@@ -25,27 +25,38 @@ _MALE = "Mr|Mister|Herr|Monsieur|Señor|господин|Господин|κύρ
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|госпожа|Госпожа|κυρία|Κυρία"
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Phone numbers without a country code: three groups as in North America, or
+#: groups after a leading zero.
+_NATIONAL = r"[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}|0[1-9](?:[ .-]\d{2}){4}" \
+            r"|0[1-9]\d{0,3}[ /-]\d{3,4}[ -]?\d{3,5}"
+_QUOTED = r"\"[^\"\s]++\"|'[^'\s]++'"
+#: Without quotes, a value has six characters or a digit, and is no call.
+_PLAIN = r"[^\s\"',;()\[\]{}<>]"
+_BARE = rf"(?![=:]|{_PLAIN}*+[(\[])(?={_PLAIN}{{6}}|{_PLAIN}{{0,5}}\d){_PLAIN}*(?![.:!?]){_PLAIN}"
 
 #: Kind -> what it looks like.  A match may hold words around the value.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,128}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-             r"|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+             r"|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             rf"|(?<!\d)(?:{_NATIONAL})(?![ .-]?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
-    "secret": r"\b(?i:token|secret|password|passwd|api_?key)\s{0,2}[=:]\s{0,2}[\"'][^\"'\s]{8,512}[\"']",
+    "secret": r"(?i:token|secret(?:key)?|password|passwd|api[_-]?key)(?:[_-][\p{L}\p{N}]{1,32}){0,4}+[\"']?"
+              rf"\s{{0,2}}(?:=>|:=|[=:])(?:\s{{0,2}}(?:{_QUOTED})|[ \t]{{0,2}}{_BARE})",
     "male": rf"(?<!\p{{L}})(?:{_MALE})\.? {_NAME}(?: {_NAME})?",
     "female": rf"(?<!\p{{L}})(?:{_FEMALE})\.? {_NAME}(?: {_NAME})?",
 }
 # Most places in a text are ruled out by one character.
 _ANY = r"(?=[\d(+])(?<!\d)(?:{phone}|{address}|{card})" \
-       r"|(?=[\p{{L}}\p{{N}}._%+-])(?<![\p{{L}}\p{{N}}])(?:{email}|{secret}|{male}|{female})" \
+       r"|(?=[\p{{L}}\p{{N}}._%+-])(?<![\p{{L}}\p{{N}}])(?:{email}|{male}|{female})" \
+       r"|(?=[TtSsPpAa]){secret}" \
        .format_map(PATTERNS)
 
 #: Kind -> the value itself within a match, where that is not all of it.
 _VALUES = {
     "phone": r"^(?:\+\d{1,3}[ .-]?)?(.+)$",
-    "secret": r"[\"'](.+)[\"']$",
+    "secret": r"^[^=:]+(?:=>|:=|[=:])\s*[\"']?(.+?)[\"']?$",
     "male": r"^\p{L}+\.? (.+)$",
     "female": r"^\p{L}+\.? (.+)$",
 }
@@ -182,8 +193,12 @@ def replace_private(docs: DataFrame, secret: str) -> DataFrame:
     same_case = F.when((F.col("kind") == "email") & (match == F.upper(match)), F.upper("surrogate")) \
         .otherwise(F.col("surrogate"))
     inner = F.when(F.col("kind") == "email", match).otherwise(F.col("value"))
+    # The value is the last place in the match that reads like it.
+    start = F.char_length(match) - F.char_length(inner) + 2 \
+        - F.call_function("instr", F.reverse(match), F.reverse(inner))
+    put = F.overlay(match, same_case, start, F.char_length(inner))
     replaced = found.join(surrogate_table(found, secret), ["kind", "value"]) \
-        .select("doc", "version", F.struct("pos", F.replace(match, inner, same_case).alias("put"))
+        .select("doc", "version", F.struct("pos", put.alias("put"))
                 .alias("part")) \
         .groupBy("doc", "version").agg(F.sort_array(F.collect_set("part")).alias("parts"))
 

@@ -180,6 +180,28 @@ def test_personal_data_gets_distinct_lasting_surrogates(documents, odd_rows):
         assert value not in "".join(got.values())
 
 
+def test_secrets_and_phone_numbers_in_their_common_forms(documents):
+    # All secrets and numbers here are made up for the test.
+    long = "k3" * 700
+    private = {
+        'access_token = "Zq81xxpw"': "Zq81xxpw", "client_secret='Vw72kkqa'": "Vw72kkqa",
+        "DB_PASSWORD=hunter2": "hunter2", "password: correcthorse.": "correcthorse",
+        '{"apiKey": "Jt5"}': "Jt5", f'token = "{long}"': long, f"token={long}": long,
+        "AWS_SECRET_ACCESS_KEY=Ab/9+xYz": "Ab/9+xYz", "password = 'pass'": "'pass'",
+        "call 310-555-4510 now": "310-555-4510", "310.555.4511": "310.555.4511",
+        "(310 555 4512)": "310 555 4512", "Tel. 030 1234567": "030 1234567",
+        "01 23 45 67 89": "01 23 45 67 89", "020 7946 0958": "020 7946 0958"}
+    plain = ["The secretary: nobody", "token = next(tokens)", "password = None", "on 2021-03-04 at 10",
+             "tokens: many thousands", "100 200 3000"]
+    rows = list(enumerate([*private, *plain]))
+    got = dict(replace_private(documents(rows), "key").select("doc_id", "text").collect())
+    for doc, (text, value) in enumerate(private.items()):
+        before, after = text.rsplit(value, 1)
+        assert value not in got[doc] and len(got[doc]) == len(text), text
+        assert got[doc].startswith(before) and got[doc].endswith(after), text
+    assert [got[k] for k in range(len(private), len(rows))] == plain
+
+
 def test_toxicity_on_held_out_documents(documents, odd_rows):
     # Invented sentences; the insults stand for toxic text in the test.
     rng = random.Random(2)
