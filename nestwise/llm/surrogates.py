@@ -10,7 +10,9 @@ a surrogate, and none gets a value that really occurs.
 
 Defined results: texts without personal data, and NULL texts, stay as they
 are.  All columns and rows of the input are kept, repeated ones included.
-Names without a title before them are not recognised.
+A name is recognised by a title before it.  Wherever else the same text has
+that full name or family name, it gets the same surrogate; given names alone,
+and people who never have a title in a text, are not recognised.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from nestwise.llm.storage import written
 
 _MALE = "Mr|Mister|Herr|Monsieur|Señor|господин|Господин|κύριος|Κύριος"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|госпожа|Госпожа|κυρία|Κυρία"
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+_NAME = r"\p{Lu}(?:[\p{L}-]|['’](?=\p{L}{2})){1,40}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Phone numbers without a country code: three groups as in North America, or
 #: groups after a leading zero.
@@ -173,6 +175,29 @@ def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
         attempt += 1
 
 
+def _known_names(value: Column, surrogate: Column) -> Column:
+    """A titled name and its family name with what to put for them, in the
+    order in which to look for them: longer ones first, and what had a title
+    itself before what follows from a full name."""
+    def entry(name: Column, put: Column, derived: int) -> Column:
+        return F.struct((-F.char_length(name)).alias("rank"), name.alias("name"),
+                        F.lit(derived).alias("derived"), put.alias("put"))
+    return F.array(entry(value, surrogate, 0), entry(F.substring_index(value, " ", -1),
+                                                     F.substring_index(surrogate, " ", -1), 1))
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """``text`` with every whole-word mention of the known names replaced."""
+    # Names hold letters, apostrophes, hyphens and spaces, so they are patterns.
+    pattern = F.concat(F.lit(r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:"), F.array_join(names["name"], "|"),
+                       F.lit(r")(?![\p{L}\p{N}])"))
+    puts = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda mention: F.get(
+        F.filter(names, lambda known: known["name"] == mention), F.lit(0))["put"])
+    return F.when(F.size(names) == 0, text).otherwise(F.array_join(F.zip_with(
+        F.split(text, pattern, -1), puts,
+        lambda gap, put: F.concat(gap, F.coalesce(put, F.lit("")))), ""))
+
+
 def replace_private(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced.  ``secret`` is the
     key that surrogates follow from."""
@@ -198,14 +223,16 @@ def replace_private(docs: DataFrame, secret: str) -> DataFrame:
         - F.call_function("instr", F.reverse(match), F.reverse(inner))
     put = F.overlay(match, same_case, start, F.char_length(inner))
     replaced = found.join(surrogate_table(found, secret), ["kind", "value"]) \
-        .select("doc", "version", F.struct("pos", put.alias("put"))
-                .alias("part")) \
-        .groupBy("doc", "version").agg(F.sort_array(F.collect_set("part")).alias("parts"))
+        .select("doc", "version", F.struct("pos", put.alias("put")).alias("part"),
+                F.when(F.col("kind").isin("male", "female"),
+                       _known_names(F.col("value"), F.col("surrogate"))).alias("names")) \
+        .groupBy("doc", "version").agg(F.sort_array(F.collect_set("part")).alias("parts"),
+                                       F.sort_array(F.flatten(F.collect_set("names"))).alias("names"))
 
     doc, version = row_key(docs)
     rebuilt = F.array_join(F.zip_with(
         F.split(text, _ANY, -1), F.col("parts.put"),
-        lambda gap, put: F.concat(gap, F.coalesce(put, F.lit("")))), "")
+        lambda gap, put: F.concat(_without_names(gap, F.col("names")), F.coalesce(put, F.lit("")))), "")
     changed = docs.where(holds).join(replaced, (doc == replaced["doc"])
                                      & (version == replaced["version"])) \
         .select(*(rebuilt.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -180,6 +180,18 @@ def test_personal_data_gets_distinct_lasting_surrogates(documents, odd_rows):
         assert value not in "".join(got.values())
 
 
+def test_titled_names_are_replaced_wherever_the_text_has_them(documents):
+    # All people are made up for the test.
+    texts = ["Holm? Mr. John Holm wrote. Holm added, as John Holm's friend Holmes and Mrs. Roe-Lund saw. "
+             "Roe-Lund left, Holm-like.", "Holm is a place.", "Mr. Holm's car. Holm drove."]
+    got = dict(replace_private(documents(list(enumerate(texts))), "key").select("doc_id", "text").collect())
+    found = re.fullmatch(r"(\w+)\? Mr\. (\w+) (\w+) wrote\. (\w+) added, as (\w+) (\w+)'s friend Holmes and "
+                         r"Mrs\. (\w+) saw\. (\w+) left, (\w+)-like\.", got[0])
+    assert found[1] == found[3] == found[4] == found[6] == found[9] != "Holm"
+    assert found[2] == found[5] != "John" and found[7] == found[8]
+    assert got[1] == texts[1] and got[2] == f"Mr. {found[1]}'s car. {found[1]} drove."
+
+
 def test_secrets_and_phone_numbers_in_their_common_forms(documents):
     # All secrets and numbers here are made up for the test.
     long = "k3" * 700
