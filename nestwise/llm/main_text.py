@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 from nestwise.llm.min_cut import source_side
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_INLINE = frozenset(
+#: Formulas are part of their sentence.
+_FORMULA = frozenset(
+    "annotation annotation-xml maction math menclose merror mfrac mfenced mi mmultiscripts mn mo mover "
+    "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
+    "mtr munder munderover none semantics".split())
+_INLINE = _FORMULA | frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var".split())
-_UNSEEN = frozenset("audio button canvas datalist head iframe math noscript object script select "
-                    "style svg template textarea title video".split())
+_UNSEEN = frozenset("annotation annotation-xml audio button canvas datalist head iframe mphantom noscript "
+                    "object script select style svg template textarea title video".split())
 _BESIDES = frozenset("aside dialog footer form nav".split())
 _ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 #: Words in class and id that name a part beside the article.
@@ -124,7 +129,7 @@ class _BlockReader(HTMLParser):
                     break
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "br":
+        if tag in ("br", "mtd"):
             self.parts.append(" ")
         if tag not in _INLINE and tag != "br":
             self._flush()

@@ -102,6 +102,12 @@ def test_wrappers_that_mention_other_parts_keep_their_article(wrapper):
     assert main_text(wrapper.format(inside + inner + "</section>")) == want
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = """<math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow>
+      <annotation encoding="application/x-tex">a = b^2</annotation></semantics></math>"""
+    assert main_text(f"<article><p>Here {formula} holds.</p></article>") == "Here a=b2 holds."
+
+
 def test_label_model_joins_correlated_voters():
     rng = np.random.default_rng(3)
     toxic = rng.random(20_000) < 0.2
