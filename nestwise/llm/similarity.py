@@ -250,11 +250,13 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     keys = ["n", "prefix_a", "prefix_b"]
     groups = texts.groupBy(*keys).agg(F.min("text").alias("group"), F.count("*").alias("members"))
     members = written(texts.select(*keys, "text").join(groups, keys)
-                      .select("text", "group", "members", "n"), "similarity-members")
-    leaders = members.where("text = group").select("group", "n", "members")
-    led = known.withColumnRenamed("doc_id", "group").join(leaders, ["group", "n"])
-    posts = written(led.select("group", "n", "prefix").dropDuplicates(["group", "n"])
-                    .select("group", "n", F.posexplode("prefix").alias("pos", "gram")),
+                      .select("text", "group", "members", *keys), "similarity-members")
+    # A repeated doc_id can lead several groups, even of equal size.
+    lead = ["group", *keys]
+    leaders = members.where("text = group").select(*lead, "members")
+    led = known.withColumnRenamed("doc_id", "group").join(leaders, lead)
+    posts = written(led.select(*lead, "prefix").dropDuplicates(lead)
+                    .select(*lead, F.posexplode("prefix").alias("pos", "gram")),
                     "similarity-posts")
 
     # First round: one partner per shared n-gram and per group.
@@ -282,9 +284,9 @@ def similar_classes(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     placed = written(placed, "similarity-placed")
     spread = placed.groupBy("group").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high"))
-    traits = led.select("group", "n", "members", *_PARITY).dropDuplicates(["group", "n"]) \
+    traits = led.select(*lead, "members", *_PARITY).dropDuplicates(lead) \
         .join(spread, "group")
-    pairs = _open_groups(shared.drop("head").join(traits, ["group", "n"]), percent)
+    pairs = _open_groups(shared.drop("head").join(traits, lead), percent)
     inner = spread.where("low < high").select(F.col("group").alias("left"),
                                               F.col("group").alias("right"))
     parts = placed.select("group", "component").distinct()

@@ -96,6 +96,13 @@ def test_classes_lose_no_link(documents, odd_rows, size, percent):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_near_copies_of_each_text_of_a_repeated_id_are_linked(documents):
+    texts = [[f"{side}{k}" for k in range(60)] for side in "ab"]
+    rows = [(1, " ".join(t)) for t in texts] + [(2 + k, " ".join([*t, "end"])) for k, t in enumerate(texts)]
+    got = similar_classes(documents(rows)).collect()
+    assert [r["component_id"] for r in got] == [1] * 4
+
+
 def test_license_phrases_are_counted_at_every_place(documents, odd_rows):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining one copy of this "
              "software and associated documentation files, to deal in the Software without restriction")
