@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,10 +166,11 @@ def _fit_words(sample: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray,
     sample = written(sample.select(words.alias("words"), "toxic"), "toxicity-sample")
     nothing = np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior)))
     seen = sample.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    if seen.isEmpty():
-        return nothing
-    vectors = CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=1 << 16,
-                              binary=True).fit(sample)
+    # Words of the lexicons count however rare they are.
+    telling = {word for texts in LEXICONS.values() for text in texts for word in text.split()}
+    vocabulary = sorted(telling.union(seen.select("word").toPandas()["word"]))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features") \
+        .setBinary(True)
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
                               F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight"))))
     rows = written(vectors.transform(sample).select("features", sides.alias("side"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ from nestwise.llm.quality import ablation, apply_policy, passing, quality_ledger
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
-from nestwise.llm.toxicity import toxicity_scores
+from nestwise.llm.toxicity import _fit_words, toxicity_scores
 from nestwise.llm.unigram import decode_pieces, encode_pieces
+from nestwise.llm.words import ALPHANUMERIC, word_hashes
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SPACE = " \t\n\v\f\r"
@@ -244,6 +246,14 @@ def test_toxicity_on_held_out_documents(documents, odd_rows):
     assert all(r["score"] < 0.5 for r in got if r["doc_id"] in (1, 2))
 
 
+def test_insults_have_a_weight_however_rare(spark):
+    # Invented texts; the insult stands for toxic text in the test.
+    rows = [(f"common words {k % 5}", 0.0) for k in range(40)] + [("common words vermin", 1.0)]
+    hashes, weights, _ = _fit_words(spark.createDataFrame(rows, "text string, toxic double"), 0.1)
+    insult, _ = word_hashes(pa.array(["vermin"]), ALPHANUMERIC)
+    assert weights[hashes == insult[0]] > 0
+
+
 def test_pieces_spell_the_text_again(documents, odd_rows, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     got = decode_pieces(encode_pieces(documents(odd_rows), model), model).collect()
