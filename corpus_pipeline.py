@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nestwise.llm.decontaminate import find_benchmark_passages
 from nestwise.llm.line_dedup import dedup_lines
 from nestwise.llm.quality import passing
+from nestwise.llm.rows import row_key
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
 from nestwise.llm.unigram import decode_pieces, encode_pieces
@@ -47,10 +48,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, whether they
+    have an id or not.  Of rows that share an id, only those go that hold one."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    row = F.xxhash64(*row_key(docs))
+    leaks = find_benchmark_passages(docs.select(row.alias("doc_id"), "text"), benchmark) \
+        .select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, row == leaks["leak"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

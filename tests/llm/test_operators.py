@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from nestwise.llm.decontaminate import find_benchmark_passages
 from nestwise.llm.licenses import PHRASES, license_scan
 from nestwise.llm.line_dedup import LineIndex, dedup_lines, line_table
@@ -165,6 +166,17 @@ def test_benchmark_passages_are_found_with_small_edits(spark, documents, odd_row
     assert {r["first_word"] for r in got if r["doc_id"] == 50} == {2}
 
 
+def test_leaked_passages_go_without_an_id_too(spark, documents, tmp_path):
+    passage = " ".join(f"q{k * k}" for k in range(40))
+    spark.createDataFrame([(1, passage)], "item_id long, text string") \
+        .write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(None, f"see {passage}"), (None, "other words"), (3, passage), (3, "more"), (4, None)])
+    kept = drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == \
+        Counter([(None, "other words"), (3, "more"), (4, None)])
+
+
 def test_personal_data_gets_distinct_lasting_surrogates(documents, odd_rows):
     # All people, numbers and secrets here are made up for the test.
     private = ["Ask Mrs. Anna Holm or a.holm@mail.example, +1 (310) 555-4510.",
