@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from nestwise.functions import text
 from nestwise.operators import calendar, changes, upkeep
 from nestwise.plans import changes as change_jobs

@@ -10,7 +10,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from conftest import CREATED_UTC, assert_same_rows, duck
+from support import CREATED_UTC, assert_same_rows, duck
 from nestwise.operators import attendance as att
 from nestwise.operators import capacity as cap
 from nestwise.operators import quality

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from nestwise.operators import attendance as att
 from nestwise.operators import calendar as cal
 from nestwise.operators import capacity as cap

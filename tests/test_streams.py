@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from nestwise.sources.schema import SCHEMAS
 from nestwise.sources.tables import load_tables
 from nestwise.streaming import events as ev
