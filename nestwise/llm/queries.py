@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestwise.llm.decontaminate import find_benchmark_passages
+from nestwise.llm.inner_products import top_products
 from nestwise.llm.licenses import license_scan
 from nestwise.llm.line_dedup import dedup_lines
 from nestwise.llm.main_text import extract_main_text
 from nestwise.llm.quality import apply_policy, quality_ledger
+from nestwise.llm.resampling import resample
 from nestwise.llm.similarity import similar_classes
+from nestwise.llm.source_audit import audit_sources
 from nestwise.llm.storage import written
 from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
@@ -93,3 +96,22 @@ def piece_round_trip(spark: SparkSession, path: str, tokenizers: str | None = No
     """Every document as piece ids, and the text that the ids spell."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     return decode_pieces(encode_pieces(_table(spark, path, "documents"), model), model)
+
+
+def target_resample(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the
+    five percent that are drawn by it."""
+    drawn = resample(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def largest_products(spark: SparkSession, path: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner
+    product, exact on components in steps of 1/256."""
+    return top_products(_table(spark, path, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How far every two sources of a language differ in their words, and the
+    ten terms that stand out most in each source."""
+    return audit_sources(_table(spark, path, "documents"))
