@@ -193,8 +193,9 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
                      pa.array([r[3] for r in rows], pa.int64())],
                     ["lang", "source", "part", "item", "value"])
 
-    order = ["lang", "counts", "term"]
-    found = written(common.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Short keys part the vocabulary: Spark sends a sample of them to the driver.
+    found = written(common.repartitionByRange("lang", F.col("counts")[0], "term")
+                    .sortWithinPartitions("lang", "counts", "term")
                     .mapInArrow(compare, "lang string, source string, part string, item string, "
                                          "value long"), "source-audit")
     summed = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(
