@@ -31,6 +31,9 @@ AGE_OUT_YEARS = {BABIES: 2, TODDLERS: 3, PRE_SCHOOL: 4}
 # Shifts and their hours: morning 08:00-13:00, afternoon 13:00-18:00, fullday 08:00-18:00.
 SHIFTS = ("morning", "afternoon", "fullday")
 SHIFT_HOURS = {"morning": 5, "afternoon": 5, "fullday": 10}
+SHIFT_STARTS = {"morning": 8, "afternoon": 13, "fullday": 8}
+# The hour at which everyone has left, whatever the register says.
+CLOSING_HOUR = 18
 
 # Background-check statuses the schema allows.
 VETTING_STATUSES = ("pending", "clear", "expired")

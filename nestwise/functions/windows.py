@@ -9,7 +9,7 @@ window work per key grows with the number of distinct dates, not rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,32 +59,43 @@ def first_after(items: DataFrame, probes: DataFrame, keys: Sequence[str], item_d
         *keys, F.col("_d").alias(probe_date), out)
 
 
-def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value: Column,
-                      out: str, inclusive: bool = True,
-                      bucket_width: int = 1 << 16, ties: Sequence[str] = ()) -> DataFrame:
-    """Running total of ``value`` within each group, in the order of a
-    unique integer ``order_col``, without a window over a whole group.
+def running_totals(df: DataFrame, group: Sequence[str], order_col: str,
+                   values: Mapping[str, Column], bucket_width: int = 1 << 16,
+                   ties: Sequence[str] = ()) -> DataFrame:
+    """Running totals of whole numbers within each group, each row's own value
+    included, in the order of a unique integer ``order_col``, without a window
+    over a whole group.  ``values`` maps the new columns to what they add up.
 
     Rows are cut into buckets of ``bucket_width`` consecutive order values.
     A window sums inside each (group, bucket); bucket totals of earlier
     buckets give the offset.  The offset window runs over one row per
     non-empty bucket, so a hot group never lands whole in one task.
     """
-    group = list(group)
-    bucketed = df.withColumn("_b", F.floor(F.col(order_col) / bucket_width)) \
-        .withColumn("_v", value.cast("long"))
-    sizes = bucketed.groupBy(*group, "_b").agg(F.sum("_v").alias("_n"))
+    group, names = list(group), list(values)
+    bucketed = df.withColumn("_b", F.floor(F.col(order_col) / bucket_width)).withColumns(
+        {f"_v_{name}": value.cast("long") for name, value in values.items()})
+    sizes = bucketed.groupBy(*group, "_b").agg(*[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in names])
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                           .alias("_off"))
+    offsets = sizes.select(*group, "_b", *[
+        F.coalesce(F.sum(f"_v_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names])
     local = Window.partitionBy(*group, "_b").orderBy(order_col, *ties) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum("_v").over(local)
+    summed = bucketed.withColumns({f"_run_{n}": F.sum(f"_v_{n}").over(local) for n in names})
+    return summed.join(offsets, [*group, "_b"]).withColumns(
+        {n: (F.col(f"_off_{n}") + F.col(f"_run_{n}")).cast("long") for n in names}).drop(
+        "_b", *[f"_{part}_{n}" for part in ("v", "run", "off") for n in names])
+
+
+def prefix_sum_within(df: DataFrame, group: Sequence[str], order_col: str, value: Column,
+                      out: str, inclusive: bool = True,
+                      bucket_width: int = 1 << 16, ties: Sequence[str] = ()) -> DataFrame:
+    """One running total (see ``running_totals``), with or without the row's
+    own value."""
+    total = running_totals(df.withColumn("_own", value.cast("long")), group, order_col,
+                           {out: F.col("_own")}, bucket_width, ties)
     if not inclusive:
-        running = running - F.col("_v")
-    numbered = bucketed.withColumn("_run", running)
-    return numbered.join(offsets, [*group, "_b"]).withColumn(
-        out, (F.col("_off") + F.col("_run")).cast("long")).drop("_b", "_v", "_run", "_off")
+        total = total.withColumn(out, F.col(out) - F.col("_own"))
+    return total.drop("_own")
 
 
 def row_number_within(df: DataFrame, group: Sequence[str], order_col: str, out: str = "rn",

@@ -132,16 +132,20 @@ def _flag(spaces):
 
 
 def calendar_outlook(rooms: DataFrame, children: DataFrame, schedule: DataFrame,
-                     anchor: _dt.date, weeks_ahead: int) -> DataFrame:
-    """Four weeks of the calendar, starting ``weeks_ahead`` weeks after the
-    anchor Monday, with week numbers 1-4 and full/tight flags."""
-    if not 0 <= weeks_ahead <= 104:
+                     anchor: _dt.date, weeks_ahead: Sequence[int]) -> DataFrame:
+    """Four-week windows of the calendar, each starting one of ``weeks_ahead``
+    weeks after the anchor Monday, with week numbers 1-4 within the window and
+    full/tight flags.  Windows that overlap each have their own rows."""
+    if not all(0 <= w <= 104 for w in weeks_ahead):
         raise ValueError("weeks_ahead must be between 0 and 104")
-    ws = anchor + _dt.timedelta(days=7 * weeks_ahead)
-    cal = calendar_occupancy(rooms, children, schedule, ws, ws + _dt.timedelta(days=25))
-    week = (F.floor(F.datediff("date", F.lit(ws)) / 7) + 1).cast("int")
-    return cal.select("room_id", "site_id", "date", week.alias("week_number"), "expected",
-                      "spaces", _flag(F.col("spaces")).alias("flag"))
+    starts = [anchor + _dt.timedelta(days=7 * w) for w in sorted(set(weeks_ahead))]
+    cal = calendar_counts(rooms, children, schedule,
+                          [(s, s + _dt.timedelta(days=25)) for s in starts])
+    weeks = F.transform(F.array(*[F.lit(s) for s in starts]),
+                        lambda s: (F.floor(F.datediff("date", s) / 7) + 1).cast("int"))
+    return cal.select("room_id", "site_id", "date",
+                      F.explode(F.filter(weeks, lambda w: w.between(1, 4))).alias("week_number"),
+                      "expected", "spaces", _flag(F.col("spaces")).alias("flag"))
 
 
 def calendar_horizon(rooms: DataFrame, children: DataFrame, schedule: DataFrame,

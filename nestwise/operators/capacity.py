@@ -233,6 +233,70 @@ def placement_verdicts(requests: DataFrame, rooms: DataFrame, children: DataFram
         F.when(verdict == "warning", conflicts).otherwise(F.lit(0).cast("long")).alias("conflicts"))
 
 
+def _stretches(as_of: _dt.date):
+    """A request's candidate dates up to the horizon, cut where the intake room
+    changes: the room's name, the first date and the first one too late."""
+    first = F.greatest("dob", "start_date", F.lit(as_of))
+    last = F.date_add(d.turn(F.lit(as_of), r.HORIZON_YEARS), 1)
+    month = F.trunc("dob", "MM")
+    borders = [first, F.add_months(month, 24), F.add_months(month, 36), d.school("dob"), last]
+    rooms = F.array(*[F.struct(
+        F.lit(name).alias("room_name"),
+        (first if name == r.BABIES else F.greatest(first, borders[k])).alias("from"),
+        F.least(borders[k + 1], last).alias("until"))
+        for k, name in enumerate(r.ROOM_CHAIN)])
+    known = F.filter(rooms, lambda x: (x["room_name"] != r.AFTER_SCHOOL) |
+                     d.school("dob").isNotNull())
+    return F.filter(known, lambda x: x["from"] < x["until"])
+
+
+def start_date_offers(requests: DataFrame, rooms: DataFrame, children: DataFrame,
+                      as_of: _dt.date) -> DataFrame:
+    """Per request, the earliest date within two years on which the child could
+    start, and the earliest that also stands in no later room move's way, each
+    with its room; NULL where there is none.
+
+    No date is tried out.  The room follows the child's age, so a request has
+    at most four stretches of dates with one room each.  Within a stretch the
+    verdict can change only once: a room that holds n children too many opens
+    when the n-th of its occupants has left, and later moves conflict either
+    on every date of the stretch or on none.
+    """
+    occ = shared(occupants(children, rooms))
+    lookup = r.room_lookup(rooms, "min").withColumnRenamed("name", "room_name")
+    tried = requests.select("request_id", "site_id", "child_id",
+                            F.explode(_stretches(as_of)).alias("s")) \
+        .select("request_id", "site_id", "child_id", "s.*").join(lookup, ["site_id", "room_name"])
+    heads = occ.groupBy("room_id").agg(F.count(F.lit(1)).alias("occupants"))
+    pl = _with_self(placements(tried, rooms), occ).join(heads, "room_id", "left").withColumn(
+        "after", F.coalesce("occupants", F.lit(0)) - F.col("self_occupant").cast("long") + 1)
+
+    leavers = row_number_within(
+        occ.where("leave_date IS NOT NULL").withColumn("_day", d.day_number("leave_date")),
+        ["room_id"], "_day", "too_many", bucket_width=32, ties=["child_id"]) \
+        .select("room_id", "too_many", "leave_date")
+    pl = pl.withColumn("too_many", F.greatest(F.col("after") - F.col("max_capacity"), F.lit(0))) \
+        .join(leavers, ["room_id", "too_many"], "left")
+    opens = F.when(F.col("too_many") == 0, F.col("from")).when(
+        F.col("leave_date").isNotNull(), F.greatest("from", "leave_date"))
+    pl = shared(pl.withColumn("opens", opens)
+                .withColumn("blocked", ~F.coalesce(F.col("opens") < F.col("until"), F.lit(False))))
+
+    open_pl = _open_placements(pl, rooms)
+    hits = _conflict_hits(open_pl, _mover_days(movers_from(occ, rooms, as_of), occ), False)
+    in_the_way = open_pl.join(hits, ["room_id", "after", "_pk"], "left_semi").select(
+        "request_id", "room_id", F.lit(True).alias("in_the_way"))
+    offer = F.struct("opens", "room_id")
+    found = pl.where("NOT blocked").join(in_the_way, ["request_id", "room_id"], "left") \
+        .groupBy("request_id").agg(
+            F.min(offer).alias("first"),
+            F.min(F.when(F.col("in_the_way").isNull(), offer)).alias("clear"))
+    return requests.select("request_id", "site_id").join(found, "request_id", "left").select(
+        "request_id", "site_id", F.col("first.opens").alias("first_open"),
+        F.col("first.room_id").alias("open_room_id"), F.col("clear.opens").alias("first_clear"),
+        F.col("clear.room_id").alias("clear_room_id"))
+
+
 def repeat_of(requests: DataFrame) -> DataFrame:
     """(request_id, repeat_of): the smallest other request with equal site,
     dob, start date and child (NULLs equal), if smaller than this one."""

@@ -126,6 +126,43 @@ def search_staff(staff: DataFrame, term: str) -> DataFrame:
     return search_by_name(list_staff(staff), term)
 
 
+def _grams(name: F.Column, size: int) -> F.Column:
+    """The different runs of ``size`` characters of a name."""
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(name) - size + 1, F.lit(1))),
+        lambda at: F.substring(name, at, F.lit(size))))
+
+
+def names_containing(children: DataFrame, terms: DataFrame, size: int = 3) -> DataFrame:
+    """Per term and active child whose full name contains it, ignoring case:
+    (term, child_id, site_id).  An empty term matches everyone.
+
+    Gives what ``search_by_name`` gives for each term, but looks all of them up
+    at once.  Different names are indexed by their runs of ``size`` characters
+    (a shorter term by as many as it has); each term meets only the names that
+    hold its rarest run, and is then compared in full.
+    """
+    kids = children.where(F.col("is_active")).select(
+        F.col("id").alias("child_id"), "site_id", F.lower(text.full_name()).alias("name"))
+    names = kids.select("name").distinct()
+    asked = terms.select("term").where("term IS NOT NULL").distinct() \
+        .withColumn("wanted", F.lower("term"))
+    index = names.select("name", F.explode(F.concat(
+        F.array(F.lit("")), *[_grams(F.col("name"), n) for n in range(1, size + 1)])).alias("gram"))
+    own = asked.select("term", "wanted", F.explode(
+        F.when(F.length("wanted") == 0, F.array(F.lit("")))
+        .when(F.length("wanted") < size, F.array("wanted"))
+        .otherwise(_grams(F.col("wanted"), size))).alias("gram"))
+    holders = index.join(own.select("gram").distinct(), "gram", "left_semi") \
+        .groupBy("gram").agg(F.count(F.lit(1)).alias("holders"))
+    # A term with a run that no name holds matches nobody.
+    rarest = own.join(holders, "gram", "left").groupBy("term", "wanted").agg(
+        F.min(F.struct(F.coalesce("holders", F.lit(0)).alias("holders"), "gram")).alias("rarest")) \
+        .where("rarest.holders > 0").select("term", "wanted", F.col("rarest.gram").alias("gram"))
+    found = index.join(rarest, "gram").where(F.contains("name", "wanted")).select("term", "name")
+    return found.join(kids, "name").select("term", "child_id", "site_id")
+
+
 def children_with_grace(children: DataFrame, rooms: DataFrame, as_of: _dt.date) -> DataFrame:
     """list_children with the grace flag, deadline and next room name."""
     grace = prog.grace_eligible(children, rooms, as_of).select(

@@ -73,3 +73,10 @@ def waitlist_allocation(spark: SparkSession, path: str, as_of: _dt.date = AS_OF)
     occupancy plus the places already taken fits."""
     req, rooms, children = _inputs(spark, path)
     return cap.waitlist_allocation(req, rooms, children, as_of)
+
+
+def start_date_offers(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """For every enquiry, the earliest date the child could start within two years, and the
+    earliest that stands in no later room move's way."""
+    req, rooms, children = _inputs(spark, path)
+    return cap.start_date_offers(req, rooms, children, as_of)

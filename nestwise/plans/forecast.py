@@ -7,8 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from nestwise.operators import forecast as fc
-from nestwise.plans import AS_OF
-from nestwise.plans.attendance import REGISTER_START
+from nestwise.plans import AS_OF, REGISTER_START
 from nestwise.sources.tables import load_tables
 
 

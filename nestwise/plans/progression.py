@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestwise.operators import calendar as cal
+from nestwise.operators import move_plan
 from nestwise.operators import progression as prog
 from nestwise.plans import ANCHOR, AS_OF
 from nestwise.sources.tables import load_tables
@@ -56,9 +58,9 @@ def calendar_occupancy(spark: SparkSession, path: str, start: _dt.date = ANCHOR,
 
 
 def calendar_outlook(spark: SparkSession, path: str, anchor: _dt.date = ANCHOR,
-                     weeks_ahead: int = 0) -> DataFrame:
-    """Four weeks of the calendar, starting ``weeks_ahead`` weeks after the anchor Monday,
-    with week numbers 1-4 and full/tight flags."""
+                     weeks_ahead: Sequence[int] = (0, 52)) -> DataFrame:
+    """Four-week windows of the calendar, by default the coming weeks and those a year
+    later, with week numbers 1-4 within each window and full/tight flags."""
     db = load_tables(spark, path)
     return cal.calendar_outlook(db["rooms"], db["children"], db["child_scheduled_days"],
                                 anchor, weeks_ahead)
@@ -90,3 +92,11 @@ def room_age_mismatch(spark: SparkSession, path: str, as_of: _dt.date = AS_OF) -
     room."""
     db = load_tables(spark, path)
     return cal.room_age_mismatch(db["rooms"], db["children"], as_of)
+
+
+def room_move_plan(spark: SparkSession, path: str, start: _dt.date = AS_OF,
+                   end: _dt.date = _dt.date(2028, 4, 10)) -> DataFrame:
+    """All room moves of the next two years, each freeing a place for the next child, and who
+    is left waiting."""
+    db = load_tables(spark, path)
+    return move_plan.room_move_plan(db["rooms"], db["children"], start, end)

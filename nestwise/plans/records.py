@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestwise.operators import records as rec
 from nestwise.plans import AS_OF, NOW
@@ -84,3 +85,11 @@ def availability_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Seven weekday flags per staff member, Monday first."""
     db = load_tables(spark, path)
     return rec.availability_matrix(db["staff"], db["staff_availability"])
+
+
+def family_name_search(spark: SparkSession, path: str) -> DataFrame:
+    """The surnames of all saved forms looked up among the active children of every site, to
+    spot families that are known already."""
+    db = load_tables(spark, path)
+    terms = db["child_records"].select(F.col("last_name").alias("term"))
+    return rec.names_containing(db["children"], terms)

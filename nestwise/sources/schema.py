@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "rota_entries": _struct(("id", L), ("site_id", L), ("staff_id", L), ("room_id", L),
                             ("date", D), ("shift", S)),
     # Inputs that are not part of the stored snapshot.
+    "room_moves": _struct(("id", L), ("site_id", L), ("child_id", L), ("from_room_id", L),
+                          ("to_room_id", L), ("moved_at", TS)),
     "checkin_events": _struct(("seq", L), ("site_id", L), ("child_id", L), ("kind", S),
                               ("ts", TS), ("received_at", TS)),
     "placement_requests": _struct(("request_id", L), ("site_id", L), ("dob", D),

@@ -13,7 +13,7 @@ import pandas as pd
 CREATED_UTC = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 TABLES = ("rooms", "children", "emergency_contacts", "authorised_pickups", "child_scheduled_days",
-          "attendance", "checkin_events", "staff", "staff_availability", "rota_entries",
+          "attendance", "room_moves", "checkin_events", "staff", "staff_availability", "rota_entries",
           "placement_requests", "child_records")
 
 

@@ -117,7 +117,7 @@ def test_calendar_publish_is_the_whole_horizon(spark, data_root):
     span = progression.calendar_occupancy(spark, path, dt.date(2026, 4, 6), dt.date(2028, 4, 28))
     assert pub.count() == span.count()
     assert pub.agg({"date": "max"}).first()[0] == dt.date(2028, 4, 28)
-    first = progression.calendar_outlook(spark, path, weeks_ahead=52)
+    first = progression.calendar_outlook(spark, path, weeks_ahead=[52])
     assert_same_rows(first, pub.where("date between '2027-04-05' and '2027-04-30'").toPandas())
 
 
