@@ -20,7 +20,7 @@ from nestwise.llm.storage import written
 from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
 from nestwise.llm.toxicity import toxicity_scores
-from nestwise.llm.unigram import decode_pieces, encode_pieces
+from nestwise.llm.unigram import encode_pieces
 from nestwise.session import scratch_dir
 
 
@@ -95,7 +95,7 @@ def token_files(spark: SparkSession, path: str, tokenizers: str | None = None) -
 def piece_round_trip(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
     """Every document as piece ids, and the text that the ids spell."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    return decode_pieces(encode_pieces(_table(spark, path, "documents"), model), model)
+    return encode_pieces(_table(spark, path, "documents"), model, with_text=True)
 
 
 def target_resample(spark: SparkSession, path: str) -> DataFrame:

@@ -19,17 +19,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from nestwise.llm.spans import SpanEncoder
+from nestwise.llm.spans import SpanEncoder, ranges
 from nestwise.llm.words import pieces, text_bytes
 
 MARKER = "▁"
 _MISSING = -1e30
 #: Longer words are searched one at a time.
 _LONG = 64
+#: So many words are searched together.
+_TOGETHER = 5_000
+#: Bytes of text that a task works on at a time.
+_PIECE = 2 << 20
 
 
 class DoubleArrayTrie:
@@ -72,9 +77,9 @@ class DoubleArrayTrie:
                 places[kid] = base + byte
             tried[len(kids)] = cell
         size = len(used) + 256
-        self.base = np.zeros(size, np.int64)
-        self.check = np.full(size, -1, np.int64)
-        self.value = np.full(size, -1, np.int64)
+        self.base = np.zeros(size, np.int32)
+        self.check = np.full(size, -1, np.int32)
+        self.value = np.full(size, -1, np.int32)
         self.base[places] = base_at
         for node, kids in enumerate(children):
             self.check[[places[kid] for kid in kids.values()]] = places[node]
@@ -85,6 +90,31 @@ _CHAR_BYTES = np.ones(256, np.int64)
 _CHAR_BYTES[0xC0:0xE0], _CHAR_BYTES[0xE0:0xF0], _CHAR_BYTES[0xF0:] = 2, 3, 4
 
 
+class Spelling:
+    """The bytes of every piece, end to end."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
+        self.sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def texts(self, ids: pa.Array) -> pa.Array:
+        """The text of each row of an Arrow list column of piece ids.  The
+        space that encoding puts before a text is taken off."""
+        flat = ids.flatten().to_numpy()
+        rows = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))))
+        sizes = self.sizes[flat]
+        letters = self.letters[ranges(self.begins[flat], sizes)]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))[rows]
+        spoken = np.diff(bounds) > 0
+        letters = np.delete(letters, bounds[:-1][spoken])
+        bounds[1:] -= np.cumsum(spoken)
+        out = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(bounds.astype(np.int64)),
+                                               pa.py_buffer(letters))
+        out.validate(full=True)
+        return out.cast(pa.string())
+
+
 class UnigramPieces:
     """Pieces with log scores from a SentencePiece model file.
 
@@ -96,7 +126,7 @@ class UnigramPieces:
         size = model.get_piece_size()
         names = [model.id_to_piece(k) for k in range(size)]
         self.bytes_ids = np.zeros(256, np.int64)
-        self.spelled = []
+        spelled = []
         words = {}
         for k, name in enumerate(names):
             plain = name.replace(MARKER, " ").encode()
@@ -107,7 +137,8 @@ class UnigramPieces:
                 plain = b""
             elif plain:
                 words[plain] = k
-            self.spelled.append(plain)
+            spelled.append(plain)
+        self.spelling = Spelling(spelled)
         scores = np.array([model.get_score(k) for k in range(size)])
         real = scores[list(words.values())]
         if (real == np.round(real)).all():
@@ -122,8 +153,8 @@ class UnigramPieces:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(sizes, kind="stable")
         short = order[:np.searchsorted(sizes[order], _LONG, side="right")]
-        for low in range(0, len(short), 20_000):
-            part = short[low:low + 20_000].tolist()
+        for low in range(0, len(short), _TOGETHER):
+            part = short[low:low + _TOGETHER].tolist()
             for k, ids in zip(part, self._search_many([words[k] for k in part])):
                 out[k] = ids
         for k in order[len(short):].tolist():
@@ -206,13 +237,14 @@ class UnigramPieces:
         return ids[::-1]
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id and ``ids``, the piece ids of each document's text."""
+def encode_pieces(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
+    """doc_id and ``ids``, the piece ids of each document's text.  With
+    ``with_text``, also ``text``, what the ids spell, decoded in the same pass."""
     sent = docs.sparkSession.sparkContext.broadcast(UnigramPieces(model))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = SpanEncoder(sent.value.search)
-        for batch in pieces(batches):
+        for batch in pieces(batches, max_bytes=_PIECE):
             data, rows = text_bytes(batch.column("text"))
             begins = np.zeros(len(data) + 1, bool)
             begins[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
@@ -221,29 +253,25 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
             ids, counts = words.ids(data, starts, np.append(starts[1:], len(data))[:len(starts)])
             total = np.concatenate(([0], np.cumsum(counts)))
             bounds = total[np.searchsorted(starts, rows)].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.view(np.int32)))],
-                ["doc_id", "ids"])
+            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.view(np.int32)))
+            columns = {"doc_id": batch.column("doc_id"), "ids": found}
+            if with_text:
+                columns["text"] = sent.value.spelling.texts(found)
+            yield pa.RecordBatch.from_pydict(columns)
 
     text = F.col("text").cast("string")
     marked = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text)).otherwise("")
     return docs.select(F.col("doc_id").cast("long"), marked.alias("text")) \
-        .mapInArrow(encode, "doc_id long, ids array<int>")
+        .mapInArrow(encode, "doc_id long, ids array<int>" + ", text string" * with_text)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the text that the ids spell."""
-    sent = encoded.sparkSession.sparkContext.broadcast(UnigramPieces(model).spelled)
+    sent = encoded.sparkSession.sparkContext.broadcast(UnigramPieces(model).spelling)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = sent.value
         for batch in batches:
-            texts = []
-            for ids in batch.column("ids"):
-                known = ids.values.to_numpy() if ids.is_valid else ()
-                texts.append(b"".join(map(spelled.__getitem__, known))[1:].decode("utf-8"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, sent.value.texts(batch.column("ids"))],
                                              [*batch.schema.names, "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

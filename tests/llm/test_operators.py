@@ -23,7 +23,7 @@ from nestwise.llm.similarity import similar_classes
 from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
 from nestwise.llm.toxicity import _fit_words, toxicity_scores
-from nestwise.llm.unigram import decode_pieces, encode_pieces
+from nestwise.llm.unigram import UnigramPieces, decode_pieces, encode_pieces
 from nestwise.llm.words import ALPHANUMERIC, word_hashes
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -272,6 +272,44 @@ def test_pieces_spell_the_text_again(documents, odd_rows, tokenizers):
     assert Counter((r["doc_id"], r["text"]) for r in got) == Counter((d, t or "") for d, t in odd_rows)
 
 
+def test_decoding_in_the_same_pass(documents, odd_rows, tokenizers):
+    model = f"{tokenizers}/piece_bpe_32k.model"
+    docs = documents(odd_rows)
+    both = Counter((r["doc_id"], tuple(r["ids"]), r["text"])
+                   for r in encode_pieces(docs, model, with_text=True).collect())
+    assert both == Counter((r["doc_id"], tuple(r["ids"]), r["text"])
+                           for r in decode_pieces(encode_pieces(docs, model), model).collect())
+
+
+def test_segmentation_has_the_best_score(tokenizers):
+    encoder = UnigramPieces(f"{tokenizers}/piece_bpe_32k.model")
+    size, letters = encoder.spelling.sizes, encoder.spelling.letters.tobytes()
+    score = {letters[b:b + n]: encoder.scores[k]
+             for k, (b, n) in enumerate(zip(encoder.spelling.begins, size))
+             if n and k not in set(encoder.bytes_ids.tolist())}
+    spelled = set(encoder.bytes_ids.tolist())
+
+    def best(word):
+        """The highest score of any way to cut the word, character by character."""
+        total = {0: 0.0}
+        for end in range(1, len(word) + 1):
+            ways = [total[b] + score[word[b:end].encode()] for b in range(end)
+                    if word[b:end].encode() in score]
+            if word[end - 1].encode() not in score:
+                ways.append(total[end - 1] + encoder.fallback)
+            total[end] = max(ways, default=-1e30)
+        return total[len(word)]
+
+    rng = random.Random(2)
+    words = [" " + "".join(rng.choice("aeinrstloh-éß松☃") for _ in range(rng.randrange(1, 80)))
+             for _ in range(300)]
+    for word, ids in zip(words, encoder.search([w.encode() for w in words])):
+        bare = [k in spelled for k in ids]
+        got = sum(encoder.scores[k] for k, b in zip(ids, bare) if not b) + encoder.fallback * sum(
+            1 for c in word if c.encode() not in score)
+        assert got == pytest.approx(best(word))
+
+
 def test_token_files_give_back_every_document(spark, documents, odd_rows, tokenizers):
     from tokenizers import Tokenizer
     path = f"{tokenizers}/byte_bpe_50k.json"
