@@ -19,7 +19,7 @@ from nestwise.llm.quality import passing
 from nestwise.llm.rows import row_key
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.storage import written
-from nestwise.llm.unigram import decode_pieces, encode_pieces
+from nestwise.llm.unigram import encode_pieces
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, with the text that they spell."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, model, with_text=True)
 
 
 STAGES = [
