@@ -35,10 +35,6 @@ SKETCH_BITS = 22
 _SLICE_BITS = 16
 _LEVEL_SHIFT = np.uint64(59)
 
-#: Up to this many ids are sent to the tasks that fetch n-gram sets; more are
-#: joined with a shuffle.
-MAX_SENT_IDS = 1_000_000
-
 
 def _count_ngrams(size: int, bits: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +210,6 @@ class _Verifier:
         pairs = written(self._close(pairs), "similarity-close")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         needed = written(needed, "similarity-needed")
-        if needed.count() <= MAX_SENT_IDS:
-            needed = F.broadcast(needed)
         sets = written(self.docs.join(needed, "doc_id", "left_semi")
                        .mapInArrow(_sets(self.size, self.sent), "id long, grams array<long>"),
                        "similarity-sets")
