@@ -22,9 +22,8 @@ from nestwise.llm.quality import ablation, apply_policy, passing, quality_ledger
 from nestwise.llm.similarity import similar_classes
 from nestwise.llm.surrogates import replace_private
 from nestwise.llm.token_store import write_tokens
-from nestwise.llm.toxicity import _fit_words, toxicity_scores
+from nestwise.llm.toxicity import toxicity_scores
 from nestwise.llm.unigram import UnigramPieces, decode_pieces, encode_pieces
-from nestwise.llm.words import ALPHANUMERIC, word_hashes
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SPACE = " \t\n\v\f\r"
@@ -258,12 +257,19 @@ def test_toxicity_on_held_out_documents(documents, odd_rows):
     assert all(r["score"] < 0.5 for r in got if r["doc_id"] in (1, 2))
 
 
-def test_insults_have_a_weight_however_rare(spark):
-    # Invented texts; the insult stands for toxic text in the test.
-    rows = [(f"common words {k % 5}", 0.0) for k in range(40)] + [("common words vermin", 1.0)]
-    hashes, weights, _ = _fit_words(spark.createDataFrame(rows, "text string, toxic double"), 0.1)
-    insult, _ = word_hashes(pa.array(["vermin"]), ALPHANUMERIC)
-    assert weights[hashes == insult[0]] > 0
+def test_words_of_any_language_are_learned_from_labels(documents):
+    # Invented words; "grumpf" and "blarg" stand for insults in the test.
+    rng = random.Random(3)
+    rows, labels = [], []
+    for doc in range(900):
+        toxic = doc % 8 == 0
+        text = [f"mot{rng.randrange(200)}" for _ in range(40)] + toxic * [rng.choice(["grumpf", "Blarg"])]
+        rows.append((doc, " ".join(text)))
+        labels.append((doc, int(toxic)))
+    docs = documents(rows)
+    known = docs.sparkSession.createDataFrame([r for r in labels if r[0] % 3], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(docs, known).collect()}
+    assert all((scores[doc] >= 0.7) == bool(toxic) for doc, toxic in labels)
 
 
 def test_pieces_spell_the_text_again(documents, odd_rows, tokenizers):
