@@ -101,13 +101,14 @@ def _sum_rows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 #: Parity bits per set, in 64-bit columns.  Two sets differ in at least as many
-#: n-grams as their parities differ in bits.
-_PARITY = [f"parity_{k}" for k in range(4)]
+#: n-grams as their parities differ in bits.  Near copies that are not similar
+#: enough meet at many n-grams; fewer bits would let too many of them through.
+_PARITY = [f"parity_{k}" for k in range(8)]
 
 
 def _parities(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     bit = np.uint64(1) << (hashes & np.uint64(63))
-    column = hashes >> np.uint64(62)
+    column = (hashes >> np.uint64(32)) % np.uint64(len(_PARITY))
     out = []
     for k in range(len(_PARITY)):
         total = np.zeros(len(hashes) + 1, np.uint64)
