@@ -34,14 +34,22 @@ _INLINE = _FORMULA | frozenset(
     "strike strong sub sup time tt u var".split())
 _UNSEEN = frozenset("annotation annotation-xml audio button canvas datalist head iframe mphantom noscript "
                     "object script select style svg template textarea title video".split())
-_BESIDES = frozenset("aside dialog footer form nav".split())
+_BESIDES = frozenset("aside dialog footer nav".split())
 _ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 #: Words in class and id that name a part beside the article.
-_TALK = frozenset("comment comments disqus replies".split())
-_PARTS = _TALK | frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer login "
-    "masthead menu modal nav navbar navigation newsletter notice popup promo related share sidebar "
-    "signup social sponsor sponsored subscribe".split())
+_EXTRAS = frozenset("ad ads advert advertisement advertisements comment comments disqus replies "
+                    "sponsored".split())
+#: These also have other meanings: a "share-price-table" shares nothing.  They
+#: name a part only alone, or with words for parts and for what holds them.
+_AMBIGUOUS = frozenset("banner consent cookie cookies login menu newsletter notice promo related share "
+                       "signup social sponsor subscribe".split())
+_PARTS = _EXTRAS | _AMBIGUOUS | frozenset(
+    "breadcrumb breadcrumbs footer masthead modal nav navbar navigation popup sidebar".split())
+_HOLDERS = frozenset(
+    "area articles bar block bottom box btn button buttons column container content desktop form group "
+    "header icon icons inner item items left link links list main media message mobile module news panel "
+    "policy posts primary right row secondary section site slot stories this tools top unit widget wrap "
+    "wrapper".split())
 #: Next to these a name only mentions such a part: "has-sidebar", "comments-open".
 _STATES = frozenset("closed disabled enabled has layout no open with without".split())
 #: A class or id with one of these, and no part, names the article itself.
@@ -58,8 +66,8 @@ _IN_ARTICLE, _BESIDE, _OUTSIDE, _LINKS = 24, 400, 12, 10
 _NEIGHBOURS, _SIBLINGS = 4, 2
 #: Costs of keeping what class and id call a part beside the article, if all
 #: other text lies outside it.  The more text it holds, the less likely it is
-#: such a part.  Comments are often longer than the article.
-_MENTIONED, _NAMED, _NAMED_TALK = 16, 120, 4000
+#: such a part.  Comments and adverts are often longer than the article.
+_MENTIONED, _NAMED, _NAMED_EXTRA = 16, 120, 4000
 #: How much more text in an article counts for that.
 _ARTICLE_TEXT = 4
 
@@ -75,13 +83,14 @@ class _Block:
 def _name_cost(names: str) -> int:
     """What the words of a class and id say against an element."""
     tokens = [set(re.findall("[a-z]+", token)) for token in names.split()]
-    parts = [words for words in tokens if words & _PARTS]
+    parts = [words for words in tokens if words & (_PARTS - _AMBIGUOUS)
+             or words & _AMBIGUOUS and words <= _PARTS | _HOLDERS | _STATES]
     if not parts:
         return 0
     named = [words for words in parts if not words & _STATES]
     if not named or any(words & _CONTENTS and not words & _PARTS for words in tokens):
         return _MENTIONED
-    return _NAMED_TALK if any(words & _TALK for words in named) else _NAMED
+    return _NAMED_EXTRA if any(words & _EXTRAS for words in named) else _NAMED
 
 
 class _BlockReader(HTMLParser):
@@ -141,6 +150,9 @@ class _BlockReader(HTMLParser):
             named = {name: (value or "").lower() for name, value in attrs}
             kind, mark = self._kind(tag, named), self._mark()
             cost = _name_cost(f"{named.get('class', '')} {named.get('id', '')}")
+            if tag == "form":
+                # Some sites put the whole page into one form.
+                cost = max(cost, _NAMED)
             if cost and tag not in ("html", "body", "main"):
                 self.marks.append((cost, mark))
                 mark = len(self.marks) - 1
@@ -175,22 +187,22 @@ def _mark_costs(blocks: list[_Block], marks: list[tuple[int, int]]) -> list[int]
     for b in blocks:
         if not b.beside:
             held[b.mark] += max(len(b.text) - b.links, 0) * (_ARTICLE_TEXT if b.article else 1)
-    part, talk = [False], [False]
+    part, extra = [False], [False]
     for cost, around in marks[1:]:
         part.append(part[around] or cost > _MENTIONED)
-        talk.append(talk[around] or cost == _NAMED_TALK)
+        extra.append(extra[around] or cost == _NAMED_EXTRA)
     free = sum(text for text, beside in zip(held, part) if not beside)
     for k in range(len(marks) - 1, 0, -1):
         around = marks[k][1]
-        if talk[around] or not talk[k]:
+        if extra[around] or not extra[k]:
             held[around] += held[k]
     # Of several parts, all but the largest have that one as a rival.  Comments
-    # are nobody's rival.
+    # and adverts are nobody's rival.
     rivals = free + max((held[k] for k, (cost, _) in enumerate(marks)
-                         if cost > _MENTIONED and not talk[k]), default=0)
+                         if cost > _MENTIONED and not extra[k]), default=0)
     costs = [0]
     for k, (cost, around) in enumerate(marks[1:], 1):
-        outside = rivals if talk[k] else max(rivals - held[k], 0)
+        outside = rivals if extra[k] else max(rivals - held[k], 0)
         costs.append(max(costs[around], cost * outside // max(outside + held[k], 1)))
     return costs
 
@@ -203,18 +215,20 @@ def main_text(html: str | None) -> str:
     blocks = reader.blocks
     costs = _mark_costs(blocks, reader.marks)
     has_article = any(b.article and not b.beside and costs[b.mark] < _IN_ARTICLE for b in blocks)
-    balance = []
+    balance, beside = [], []
     for b in blocks:
         content = _IN_ARTICLE if b.article else min(len(b.text) // 10 + 1, _IN_ARTICLE)
         rest = _BESIDE if b.beside else costs[b.mark]
         if not b.article:
             rest += has_article * 2 * _OUTSIDE + _LINKS * min(b.links, len(b.text)) // len(b.text)
         balance.append(content - rest)
+        beside.append(b.beside or costs[b.mark] > _MENTIONED)
     capacity: list[dict[int, int]] = [{} for _ in blocks]
     last: dict[int, int] = {}
     for k, b in enumerate(blocks):
         for other, cost in ((k - 1, _NEIGHBOURS), (last.get(b.parent, -1), _SIBLINGS)):
-            if other >= 0:
+            # A menu says nothing about the text next to it.
+            if other >= 0 and beside[k] == beside[other]:
                 capacity[k][other] = capacity[other][k] = capacity[k].get(other, 0) + cost
         last[b.parent] = k
     return "\n".join(b.text for b, kept in zip(blocks, source_side(balance, capacity)) if kept)

@@ -15,8 +15,9 @@ from nestwise.llm.main_text import main_text
 from nestwise.llm.min_cut import source_side
 from nestwise.llm.perfect_hash import PerfectHash
 from nestwise.llm.similarity import _differing, _sketches
-from nestwise.llm.toxicity import LEXICONS, cast_votes, fit_label_model
+from nestwise.llm.toxicity import LEXICONS, NOTHING_LEARNED, cast_votes, fit_label_model
 from nestwise.llm.unigram import DoubleArrayTrie
+from nestwise.llm.words import ALPHANUMERIC, word_hashes
 
 
 def test_cuckoo_filter_forgets_only_what_is_removed():
@@ -102,6 +103,22 @@ def test_wrappers_that_mention_other_parts_keep_their_article(wrapper):
     assert main_text(wrapper.format(inside + inner + "</section>")) == want
 
 
+_LONG = "A sentence of some length, as articles and adverts have them. " * 6
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<form id='page'><nav>Home</nav><article><p>{_LONG}</p><p>Yes.</p></article></form>", f"{_LONG}\nYes."),
+    (f"<form><nav>Home</nav><div><p>{_LONG}</p><p>Yes.</p></div><footer>Us</footer></form>", f"{_LONG}\nYes."),
+    ("<nav><a href='/'>Home</a></nav><p>We are closed.</p><footer>Imprint</footer>", "We are closed."),
+    ("<div class='menu'>Home</div><p>Closed.</p><form>Your name <input></form>", "Closed."),
+    (f"<article><p>Short news.</p><div class='ad'>{_LONG}</div></article>", "Short news."),
+    (f"<p>Short news.</p><div class='ad-slot top'>{_LONG}</div>", "Short news."),
+    (f"<p>{_LONG}</p><div class='share-price-table'><p>12.40</p></div>", f"{_LONG}\n12.40"),
+    (f"<p>{_LONG}</p><div class='share-buttons'><p>Tell all</p></div>", _LONG)])
+def test_forms_menus_adverts_and_class_names_cost_no_article(page, want):
+    assert main_text(page) == want.replace(" \n", "\n").strip()
+
+
 def test_formulas_stay_in_their_sentence():
     formula = """<math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow>
       <annotation encoding="application/x-tex">a = b^2</annotation></semantics></math>"""
@@ -124,8 +141,10 @@ def test_label_model_joins_correlated_voters():
 
 def test_votes_need_whole_words():
     first = next(iter(LEXICONS.values()))[0]
-    votes = cast_votes(pa.array([first.upper() + "!", first + "ic", None, "shut up now", "shut"]))
-    assert [bool(v) for v in votes] == [True, False, False, True, False]
+    texts = pa.array([first.upper() + "!", first + "ic", None, "shut up now", "shut"])
+    assert [bool(v) for v in cast_votes(texts, NOTHING_LEARNED)] == [True, False, False, True, False]
+    learned = word_hashes(pa.array(["shut"]), ALPHANUMERIC)[0], np.zeros(1, np.int64)
+    assert [bool(v) for v in cast_votes(texts, learned)] == [True, False, False, True, True]
 
 
 def test_sketches_never_overstate_how_much_sets_differ():
