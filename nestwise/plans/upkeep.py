@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestwise.operators import quality, upkeep
+from nestwise.operators import linkage, quality, upkeep
 from nestwise.plans import AS_OF
 from nestwise.sources.tables import load_tables
 
@@ -50,6 +50,14 @@ def duplicate_children(spark: SparkSession, path: str) -> DataFrame:
     return quality.duplicate_children(load_tables(spark, path)["children"])
 
 
+def likely_same_child(spark: SparkSession, path: str,
+                      children: DataFrame | None = None) -> DataFrame:
+    """Pairs of records at one site that are probably one child despite typing errors, with
+    the probability of each.  ``children`` defaults to the stored table."""
+    return linkage.likely_same_child(load_tables(spark, path)["children"] if children is None
+                                     else children)
+
+
 def contact_coverage(spark: SparkSession, path: str) -> DataFrame:
     """Active children missing a usable contact, a usable primary contact or a usable
     pickup, with the counts of usable ones."""
