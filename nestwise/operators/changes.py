@@ -86,7 +86,7 @@ def normalise_child_records(records: DataFrame) -> DataFrame:
     keep_pickup = F.filter("authorised_pickups", lambda p: text.has_text(p["name"]))
     return records.select(
         "seq", "action", "id", "site_id", "first_name", "last_name", "dob", "start_date",
-        F.when(F.col("room_id") != 0, F.col("room_id")).alias("room_id"),
+        "room_id",
         text.empty_to_null("allergies").alias("allergies"),
         text.empty_to_null("medical_notes").alias("medical_notes"),
         F.coalesce(keep_contact, F.array()).alias("contacts"),
@@ -286,11 +286,12 @@ def move_to_room(children: DataFrame, moves: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- staff
 
 
-def normalise_staff_records(records: DataFrame) -> DataFrame:
-    """Staff forms in stored shape: '' becomes NULL in optional text fields."""
+def normalise_staff_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Staff forms in stored shape: '' becomes NULL in optional text fields.
+    ``keep`` names further columns to carry along."""
     cols = [text.empty_to_null(c).alias(c) if c in STAFF_OPTIONAL_TEXT else F.col(c)
             for c in STAFF_EDITABLE]
-    return records.select("seq", "id", "site_id", *cols,
+    return records.select("seq", "id", "site_id", *keep, *cols,
                           F.coalesce("availability", F.array()).cast("array<int>")
                           .alias("availability"))
 
@@ -356,6 +357,50 @@ def update_staff(db, records: DataFrame) -> Change:
                   rec.where(F.col("rule").isNotNull()), _staff_view(good, staff))
 
 
+STAFF_STATUSES = ("pending", "clear", "expired")
+
+
+def staff_intake(db, forms: DataFrame, now: _dt.datetime) -> Change:
+    """Apply saved staff forms as if one by one in ``seq`` order: ``action``
+    'add', 'update' or 'deactivate', with the columns of a staff form.
+
+    A form is rejected whole if it breaks a storage rule, adds an id that
+    exists by then, or changes one that does not.  The result tells the
+    outcome of every form; the rejects are the forms themselves, with the
+    reason.
+    """
+    rec = staff_storage_rule(normalise_staff_records(forms, "action"))
+    known_status = F.col("access_ni_status").isin(*STAFF_STATUSES)
+    rule = F.when(F.col("rule") == "not_null", F.col("rule")).when(~known_status, F.lit("check")) \
+        .otherwise(F.col("rule"))
+    rec = rec.withColumn("rule", F.when(F.col("action").isin("add", "update"), rule)
+                         .when(F.col("action") != "deactivate", F.lit("check"))
+                         .when(F.col("action").isNull(), F.lit("not_null")))
+    rec = rec.join(db["staff"].select("id", F.lit(True).alias("_stored")), "id", "left")
+    is_add = F.col("action") == "add"
+    first_add = rec.where(is_add & F.col("rule").isNull() & F.col("_stored").isNull()) \
+        .groupBy("id").agg(F.min("seq").alias("_added"), F.min_by("site_id", "seq").alias("_add_site"))
+    exists = F.col("_stored").isNotNull() | F.coalesce(F.col("_added") < F.col("seq"), F.lit(False))
+    why = F.coalesce("rule", F.when(is_add & exists, F.lit("id_exists"))
+                     .when(~is_add & ~exists, F.lit("unknown_id")))
+    # The tables below and the report all start from these outcomes.
+    checkpoint_root(forms.sparkSession)
+    judged = rec.join(first_add, "id", "left").withColumn("reason", why).checkpoint()
+
+    applied = judged.where(F.col("reason").isNull())
+    saved = latest(applied.where(F.col("action") != "deactivate"), "id") \
+        .withColumn("site_id", F.coalesce("_add_site", "site_id"))
+    added = add_staff(db, saved.where(F.col("_stored").isNull()), now).tables
+    tables = update_staff(db.with_tables(**added), saved.where(F.col("_stored"))).tables
+    left = applied.where(F.col("action") == "deactivate")
+    tables["staff"] = deactivate(tables["staff"], left)
+    report = judged.select("seq", F.col("id").alias("staff_id"), "action",
+                           F.when(F.col("reason").isNull(), F.lit("applied"))
+                           .otherwise(F.lit("rejected")).alias("outcome"), "reason")
+    rejects = forms.join(judged.where(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
+    return Change(tables, rejects, report)
+
+
 # -------------------------------------------------------------------- rota
 
 ROTA_KEY = ["staff_id", "date", "shift"]
@@ -365,11 +410,10 @@ def assign_rota(rota: DataFrame, rooms: DataFrame, assignments: DataFrame) -> Da
     """Upsert (seq, staff_id, room_id, date, shift) on (staff_id, date,
     shift), highest seq per key: an existing row keeps its id and takes the
     new room; a new key becomes a new row with a new id."""
-    new = latest(assignments, ROTA_KEY).select(*ROTA_KEY, F.col("room_id").alias("_room"),
-                                                "seq")
-    j = rota.join(new, ROTA_KEY, "full_outer")
     room_site = rooms.select(F.col("id").alias("_room"), F.col("site_id").alias("_site"))
-    j = j.join(room_site, "_room", "left")
+    new = latest(assignments, ROTA_KEY).select(*ROTA_KEY, F.col("room_id").alias("_room"), "seq") \
+        .join(room_site, "_room", "left")
+    j = rota.join(new, ROTA_KEY, "full_outer")
     updated = j.where(F.col("id").isNotNull()).select(
         "id", "site_id", "staff_id", F.coalesce("_room", "room_id").alias("room_id"), "date",
         "shift")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestwise.operators import changes as ch
+from nestwise.operators.records import staff_profiles
 from nestwise.plans import AS_OF
 from nestwise.session import scratch_dir
 from nestwise.sources.schema import SCHEMAS
@@ -114,6 +115,22 @@ def update_staff(spark: SparkSession, path: str, forms: DataFrame,
     return change.result
 
 
+def staff_intake(spark: SparkSession, path: str, forms: DataFrame, out: str | None = None,
+                 now: _dt.datetime | None = None) -> DataFrame:
+    """Apply new staff, edits and leavers in one batch; returns the outcome of each form and
+    the person as stored after the batch (NULL if there is none)."""
+    out = out or scratch_dir(spark, "staff_intake")
+    change = ch.staff_intake(load_tables(spark, path), forms, now or _now())
+    write_change(spark, change, path, out, "staff_intake")
+    after = load_tables(spark, out)
+    people = staff_profiles(after["staff"], after["staff_availability"]).select(
+        F.col("id").alias("staff_id"), "site_id", "phone", "access_ni_status", "is_active",
+        "available_days")
+    return change.result.join(people, "staff_id", "left").select(
+        "staff_id", "action", "outcome", "reason", "site_id", "phone", "access_ni_status",
+        "is_active", "available_days")
+
+
 def _replace(spark: SparkSession, path: str, out: str | None, job: str, name: str,
              table: DataFrame) -> DataFrame:
     """Save one changed table as a new version and read it back."""
