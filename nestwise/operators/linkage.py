@@ -131,6 +131,6 @@ def likely_same_child(children: DataFrame, least: float = 0.5) -> DataFrame:
 
     learned = spark.createDataFrame(_probabilities(seen, namesakes, chance),
                                     "size int, agrees string, level string, match_probability double")
-    return pairs.join(F.broadcast(learned), ["size", "agrees", "level"]) \
+    return pairs.join(learned, ["size", "agrees", "level"]) \
         .where(F.col("match_probability") > least) \
         .groupBy("id_a", "id_b", "site_id").agg(F.max("match_probability").alias("match_probability"))
