@@ -16,6 +16,7 @@ do).  The plan never pairs every request with every occupant:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -318,64 +319,77 @@ def waitlist_allocation(requests: DataFrame, rooms: DataFrame, children: DataFra
     built-in aggregate expresses, so this is a distributed scan.  The count
     of places taken never exceeds the room's capacity + 1, so a block of
     ``block_size`` consecutive requests acts as a function on that small
-    range of counts.  (1) Each block's function is tabulated in parallel;
-    (2) per room the small tables are composed in block order, giving each
-    block's incoming count; (3) each block replays its requests from that
-    count.  Every pandas group holds one block, or one row per (block,
-    count) of a room, never a whole queue.
+    range of counts.  (1) The function of each full block is tabulated in
+    parallel; (2) per room the small tables are composed in block order,
+    giving the count with which each later block begins; (3) each block
+    replays its requests from that count.
+
+    Most rooms have a short queue, which is one block that begins at 0.  So
+    (1) and (3) read many blocks in one stream of sorted rows instead of
+    calling Python once per room, and only queues longer than a block have
+    tables to compose.
     """
-    cap = capacity_at_start(requests, rooms, children, as_of).select(
-        "request_id", "room_id", "requested_at", "effective", "max_capacity")
-    ranked = row_number_within(cap.withColumn("_t", F.unix_micros("requested_at")), ["room_id"],
-                               "_t", "position", bucket_width=_HOUR_MICROS,
+    cap = capacity_at_start(requests, rooms, children, as_of)
+    # A room of unknown capacity accepts nobody.
+    slack = F.coalesce(F.col("max_capacity") - F.col("effective"), F.lit(-1))
+    queue = cap.select("request_id", "room_id", F.unix_micros("requested_at").alias("_t"),
+                       slack.cast("long").alias("slack"),
+                       F.greatest("max_capacity", F.lit(0)).alias("places"))
+    ranked = row_number_within(queue, ["room_id"], "_t", "position", bucket_width=_HOUR_MICROS,
                                ties=["request_id"]).drop("_t")
-    ranked = ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size))
+    ranked = shared(ranked.withColumn("block", F.floor((F.col("position") - 1) / block_size)))
+
+    def in_order(df: DataFrame) -> DataFrame:
+        return df.repartition("room_id", "block").sortWithinPartitions("room_id", "position")
 
     # Each function is defined inside so that it is shipped to the Python
     # workers by value.
-    def tabulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        top = int(pdf["max_capacity"].iloc[0]) + 1
-        slack = (pdf["max_capacity"] - pdf["effective"]).to_numpy(dtype=np.int64)
-        start = np.arange(max(top, 0) + 1, dtype=np.int64)
-        count = start.copy()
-        for s in slack:
-            count = count + (count <= s)
-        return pd.DataFrame({"room_id": pdf["room_id"].iloc[0], "block": pdf["block"].iloc[0],
-                             "x_in": start, "x_out": count})
+    def tabulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = start = count = None
+        for pdf in batches:
+            for room, block, position, slack, places in zip(
+                    *(pdf[c].tolist() for c in ("room_id", "block", "position", "slack", "places"))):
+                if (room, block) != current:
+                    current, start = (room, block), np.arange(places + 2, dtype=np.int64)
+                    count = start.copy()
+                count += count <= slack
+                if position % block_size == 0:
+                    yield pd.DataFrame({"room_id": room, "block": block, "x_in": start,
+                                        "x_out": count})
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         table = {(b, x): y for b, x, y in zip(pdf["block"], pdf["x_in"], pdf["x_out"])}
         blocks = sorted(set(pdf["block"]))
-        top = int(pdf["x_in"].max())
         count, starts = 0, []
         for b in blocks:
+            count = int(table[(b, count)])
             starts.append(count)
-            count = int(table[(b, min(count, top))])
-        return pd.DataFrame({"room_id": pdf["room_id"].iloc[0], "block": blocks,
+        return pd.DataFrame({"room_id": pdf["room_id"].iloc[0],
+                             "block": np.array(blocks, dtype=np.int64) + 1,
                              "start": np.array(starts, dtype=np.int64)})
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        slack = (pdf["max_capacity"] - pdf["effective"]).to_numpy(dtype=np.int64)
-        taken = np.zeros(len(pdf), dtype=np.int64)
-        accepted = np.zeros(len(pdf), dtype=bool)
-        count = int(pdf["start"].iloc[0])
-        for i, s in enumerate(slack):
-            taken[i] = count
-            if count <= s:
-                accepted[i] = True
-                count += 1
-        return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(),
-                             "room_id": pdf["room_id"].to_numpy(),
-                             "position": pdf["position"].to_numpy().astype(np.int32),
-                             "accepted": accepted, "places_taken_before": taken})
-
-    tables = ranked.groupBy("room_id", "block").applyInPandas(
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, count = None, 0
+        for pdf in batches:
+            accepted, taken = [], []
+            for room, block, slack, start in zip(
+                    *(pdf[c].tolist() for c in ("room_id", "block", "slack", "start"))):
+                if (room, block) != current:
+                    current, count = (room, block), start
+                taken.append(count)
+                accepted.append(count <= slack)
+                count += count <= slack
+            yield pdf[["request_id", "room_id", "position"]].assign(
+                accepted=np.array(accepted, dtype=bool),
+                places_taken_before=np.array(taken, dtype=np.int64))
+
+    full = ranked.where(F.col("position") % block_size == 0).select("room_id", "block")
+    tables = in_order(ranked.join(full, ["room_id", "block"], "left_semi")).mapInPandas(
         tabulate, "room_id long, block long, x_in long, x_out long")
     starts = tables.groupBy("room_id").applyInPandas(
         compose, "room_id long, block long, start long")
+    begun = ranked.join(starts, ["room_id", "block"], "left").withColumns({
+        "start": F.coalesce("start", F.lit(0)), "position": F.col("position").cast("int")})
     schema = ("request_id long, room_id long, position int, accepted boolean, "
               "places_taken_before long")
-    return ranked.join(starts, ["room_id", "block"]).groupBy("room_id", "block") \
-        .applyInPandas(replay, schema)
+    return in_order(begun).mapInPandas(replay, schema)

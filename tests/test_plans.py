@@ -44,3 +44,11 @@ def test_register_date_filter_reaches_scan(spark, data_root):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "attendance" in line]
     assert scan and "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date" in scan[0]
     assert "ReadSchema: struct<child_id:bigint,date:date,checked_in_at" in scan[0]
+
+
+def test_python_is_not_called_once_per_waiting_list(spark, data_root):
+    """Only the tables of queues longer than a block are read room by room;
+    the queues themselves pass through Python as streams of many rooms."""
+    plan = _plan(capacity.waitlist_allocation(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert "MapInPandas replay" in plan
