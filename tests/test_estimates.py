@@ -13,6 +13,7 @@ import pytest
 from support import CREATED_UTC, assert_same_rows, duck
 from nestwise.operators import attendance as att
 from nestwise.operators import capacity as cap
+from nestwise.operators import forecast as forecast_models
 from nestwise.operators import quality
 from nestwise.plans import attendance, events, forecast, jobs, progression, rota
 from nestwise.sources.schema import SCHEMAS
@@ -69,6 +70,35 @@ def test_absence_forecast_beats_own_share(spark, data_root):
     assert ((m["p_attend"] - y) ** 2).mean() <= ((m["share"] - y) ** 2).mean() + 0.005
 
 
+def test_absence_forecast_of_one_child_over_a_long_register(spark):
+    """Made-up child 1 comes on Mondays only, from its start date on; child 2
+    starts within the forecast and has no past."""
+    first, start, end = dt.date(2025, 1, 6), dt.date(2026, 3, 16), dt.date(2026, 3, 27)
+    begins = {1: dt.date(2025, 3, 5), 2: dt.date(2026, 3, 25)}
+    kids = spark.createDataFrame(
+        [(i, 0, "Made", "Up", dt.date(2024, 1, 1), day, None, None, None, True, CREATED_UTC)
+         for i, day in begins.items()], SCHEMAS["children"])
+    plan = spark.createDataFrame([(i, w) for i in begins for w in (1, 3)],
+                                 "child_id long, day_of_week int")
+    days = [first + dt.timedelta(n) for n in range((end - first).days + 1)]
+    mondays = [x for x in days if x.weekday() == 0]
+    came = spark.createDataFrame([(1, x, CREATED_UTC) for x in mondays * 2],
+                                 "child_id long, date date, checked_in_at timestamp")
+    got = {(r["child_id"], r["date"]): r for r in
+           forecast_models.absence_forecast(kids, plan, came, first, start, end).collect()}
+    due = {(i, x) for i, day in begins.items() for x in days
+           if x >= max(day, start) and x.weekday() in (0, 2)}
+    assert set(got) == due
+    assert all(r["attended"] == (i == 1 and x.weekday() == 0) for (i, x), r in got.items())
+    past = [x for x in days if begins[1] <= x < start and x.weekday() in (0, 2)]
+    n, a = len(past), sum(x.weekday() == 0 for x in past)
+    c = (a + 2 * a / n) / (n + 2)
+    # The held-out weeks follow the weekdays, so only the weekday's rate counts.
+    assert got[1, dt.date(2026, 3, 16)]["p_attend"] == pytest.approx((a + 4 * c) / (a + 4))
+    assert got[1, dt.date(2026, 3, 18)]["p_attend"] == pytest.approx(4 * c / (n - a + 4))
+    assert got[2, dt.date(2026, 3, 25)]["p_attend"] == pytest.approx(0.9)
+
+
 @pytest.mark.parametrize("block_size", [4096, 3])
 def test_waitlist_against_sequential_scan(spark, data_root, block_size):
     path = f"{data_root}/sf0.1"

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from nestwise.plans import attendance, capacity, progression, records, rota, upkeep
+from nestwise.plans import attendance, capacity, forecast, progression, records, rota, upkeep
 
 PLANS = {
     "calendar_occupancy": progression.calendar_occupancy,
@@ -52,3 +52,10 @@ def test_python_is_not_called_once_per_waiting_list(spark, data_root):
     plan = _plan(capacity.waitlist_allocation(spark, f"{data_root}/sf0.001"))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "MapInPandas replay" in plan
+
+
+def test_absence_forecast_sorts_children_not_days(spark, data_root):
+    """Days are laid out last: nothing sorts, joins or sends them on."""
+    plan = _plan(forecast.absence_forecast(spark, f"{data_root}/sf0.001"))
+    above = plan[:plan.index("Generate explode")]
+    assert not any(step in above for step in ("Sort", "Join", "Exchange", "Aggregate"))
