@@ -44,8 +44,9 @@ def _day_sets(children: DataFrame, schedule: DataFrame, attendance: DataFrame,
     span = d.days_between(first, last)
 
     def since(day: Column, k: int) -> Column:
-        return F.when(day <= 64 * k, F.lit(-1).cast("long")).when(day < 64 * (k + 1), F.call_function(
-            "shiftleft", F.lit(-1).cast("long"), day - 64 * k)).otherwise(F.lit(0).cast("long"))
+        every, none = F.lit(-1).cast("long"), F.lit(0).cast("long")
+        return F.when(day <= 64 * k, every).when(day >= 64 * (k + 1), none).otherwise(
+            F.call_function("shiftleft", every, day - 64 * k))
 
     def planned(k: int) -> Column:
         word = F.lit(0).cast("long")
